@@ -53,7 +53,6 @@ def write_enriched_invoice_lines(t: Tables, path: str) -> DataFrame:
     fact = enriched_invoice_lines(t)
     (
         fact.withColumn("invoice_year", F.year("invoice_date"))
-        .repartition("invoice_year")
         .write.mode("errorifexists")
         .partitionBy("invoice_year")
         .parquet(path)

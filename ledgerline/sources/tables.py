@@ -67,8 +67,17 @@ class Tables:
         self.tables_dir = tables_dir
 
     def read(self, name: str) -> DataFrame:
+        if name in self.__dict__:
+            return self.__dict__[name]
         return read_table(self.spark, self.tables_dir, name)
 
+    def replace(self, **frames: DataFrame) -> "Tables":
+        """The same tables with some replaced by other DataFrames (for example merged ones)."""
+        other = Tables(self.spark, self.tables_dir)
+        other.__dict__.update({k: v for k, v in self.__dict__.items() if k not in ("spark", "tables_dir")})
+        other.__dict__.update(frames)
+        return other
+
     @cached_property
     def provinces(self) -> DataFrame:
         return self.read("provinces")
