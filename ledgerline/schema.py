@@ -163,3 +163,7 @@ LINE_DISCOUNT_MESSAGE = "ri_dto_lin"
 STOCK_LOW = "STOCK INSUFICIENTE"
 STOCK_TIGHT = "STOCK AJUSTADO"
 STOCK_OK = "STOCK SUFICIENTE"
+
+# Low-latency admission rejects a change that arrives after a later change of its article.
+OUT_OF_ORDER_CODE = -20004
+OUT_OF_ORDER_MESSAGE = "Cambio recibido fuera de orden."
