@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(38,3)"
-ONE_PERCENT = F.lit(Decimal("0.01"))
+ONE_PERCENT = Decimal("0.01")
 
 
 def _pct(c) -> Column:
@@ -27,7 +27,7 @@ def net_amount(quantity="quantity", unit_price="unit_price", line_pct="line_disc
     q = F.col(quantity) if isinstance(quantity, str) else quantity
     p = F.col(unit_price) if isinstance(unit_price, str) else unit_price
     rate = F.lit(100) - _pct(line_pct) - _pct(invoice_pct) + _pct(vat_pct)
-    return (q * p * rate * ONE_PERCENT).cast(MONEY)
+    return (q * p * rate * F.lit(ONE_PERCENT)).cast(MONEY)
 
 
 def gross_amount(quantity="quantity", unit_price="unit_price") -> Column:
@@ -46,7 +46,7 @@ def line_partials(quantity="quantity", unit_price="unit_price", line_pct="line_d
     """
     q = F.col(quantity) if isinstance(quantity, str) else quantity
     p = F.col(unit_price) if isinstance(unit_price, str) else unit_price
-    base = (q * p * (F.lit(100) - _pct(line_pct)) * ONE_PERCENT).cast(MONEY)
+    base = (q * p * (F.lit(100) - _pct(line_pct)) * F.lit(ONE_PERCENT)).cast(MONEY)
     gross = (q * p).cast(MONEY)
     return base, gross
 
@@ -55,4 +55,4 @@ def net_from_partials(base="base", gross="gross", invoice_pct="invoice_discount_
     """Recombine per-invoice partial sums with the header percentages; exact."""
     b = F.col(base) if isinstance(base, str) else base
     g = F.col(gross) if isinstance(gross, str) else gross
-    return (b + g * (_pct(vat_pct) - _pct(invoice_pct)) * ONE_PERCENT).cast(MONEY)
+    return (b + g * (_pct(vat_pct) - _pct(invoice_pct)) * F.lit(ONE_PERCENT)).cast(MONEY)
