@@ -207,7 +207,8 @@ def seal(spark: SparkSession, articles: DataFrame, out: str, batch_id: int, afte
     None), starting from the stock carried by earlier seals; write verdicts, stock, accepted changes, progress."""
     if batches.is_committed(spark, f"{out}/progress", batch_id):
         return
-    received = batches.read_batches(spark, f"{out}/received", RECEIVED_SCHEMA).drop("batch_id")
+    arrived = batches.read_batches(spark, f"{out}/received", RECEIVED_SCHEMA)
+    received = arrived.drop("batch_id")
     window = F.lit(True)
     if after is not None:
         window = window & (F.col("changed_at") > F.lit(after))
@@ -216,6 +217,20 @@ def seal(spark: SparkSession, articles: DataFrame, out: str, batch_id: int, afte
     due = received.filter(window).dropDuplicates(["seq"])
     opening = current_stock(spark, articles, out)
     verdicts = admission.admit_line_changes(opening, due)
+    if after is not None:
+        # Deliveries later than the allowance find their window already sealed: they are not dropped but
+        # rejected as out of order, at the stock their article has now.
+        judged = batches.read_batches(spark, f"{out}/verdicts", VERDICT_SCHEMA).select("seq")
+        late = (
+            arrived.filter((F.col("batch_id") == batch_id) & (F.col("changed_at") <= F.lit(after)))
+            .drop("batch_id").dropDuplicates(["seq"]).join(judged, "seq", "left_anti")
+            .select("seq", "op", change_article().alias("article_id"))
+            .join(opening.withColumnRenamed("stock", "stock_after"), "article_id", "left")
+        )
+        verdicts = verdicts.unionByName(late.select(
+            "seq", "op", "article_id", F.lit(S.OUT_OF_ORDER_CODE).alias("error_code"),
+            F.lit(S.OUT_OF_ORDER_MESSAGE).alias("error_message"), "stock_after",
+        ))
     batches.write_batch(verdicts, f"{out}/verdicts", batch_id)
     written = batches.read_batches(spark, f"{out}/verdicts", VERDICT_SCHEMA).filter(F.col("batch_id") == batch_id)
     closing = written.filter(F.col("article_id").isNotNull()).groupBy("article_id").agg(
@@ -238,8 +253,9 @@ def start_ordered_admission(stream: DataFrame, articles: DataFrame, out: str, ch
     A change is judged only once no change with a smaller seq can still arrive: every batch stores what it
     received, then seals the changes committed at least ``lateness`` before the latest commit time seen
     (``changed_at`` grows with ``seq``, and ``lateness`` bounds how late a delivery can be). Sealed changes go
-    through the batch admission fold, starting from the stock the previous seals left. ``flush_ordered_admission``
-    seals the rest when the stream is known to be complete.
+    through the batch admission fold, starting from the stock the previous seals left. A delivery later than
+    ``lateness`` finds its window sealed and is rejected as out of order (-20004), never dropped.
+    ``flush_ordered_admission`` seals the rest when the stream is known to be complete.
     """
 
     def receive(batch: DataFrame, batch_id: int) -> None:
