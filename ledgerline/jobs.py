@@ -297,7 +297,7 @@ def load_insert_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the insert dumps: write each table's accepted rows and the rejected lines; return all verdicts."""
     t = Tables(spark, tables_dir)
     run = new_run_dir(spark, "load_insert_dumps")
-    verdicts, accepted = dumps.load_dumps(t.load_script_lines)
+    verdicts, accepted = dumps.load_dumps(t.load_script_lines, f"{run}/work")
     verdicts = _write(verdicts, f"{run}/verdicts")
     verdicts.filter(F.col("status") == "rejected").write.mode("errorifexists").parquet(f"{run}/rejected_lines")
     for table, rows in accepted.items():

@@ -91,7 +91,7 @@ def publish_tables(spark: SparkSession, frames: dict[str, DataFrame], out_dir: s
 def load_and_publish(spark: SparkSession, stored: dict[str, DataFrame], script_lines: DataFrame,
                      out_dir: str) -> DataFrame:
     """Load the insert dumps on top of the stored tables, then validate and publish the combined tables."""
-    verdicts, accepted = load_dumps(script_lines)
+    verdicts, accepted = load_dumps(script_lines, f"{out_dir}/work")
     verdicts.write.mode("errorifexists").parquet(f"{out_dir}/dump_verdicts")
     loaded = {}
     for table in S.MODEL_TABLES:

@@ -191,9 +191,26 @@ def reject_repeated_keys(rows: DataFrame, table: str) -> DataFrame:
     )
 
 
-def load_dumps(lines: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """(verdicts, accepted rows per table). Verdicts: script, line_number, table_name, status, reason."""
-    parsed = parse_statements(lines)
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread the lines over all cores when they arrive in fewer splits than that (a few large dump files);
+    parsing is pure CPU work per line, so a round-robin exchange of the raw text pays for itself. Inputs that
+    already come in many splits are left as they are."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
+def load_dumps(lines: DataFrame, work_dir: str | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """(verdicts, accepted rows per table). Verdicts: script, line_number, table_name, status, reason.
+
+    With ``work_dir`` the parsed statements are written there once and every table reads them back, instead of
+    each table's conversion parsing the dump again.
+    """
+    parsed = parse_statements(spread(lines))
+    if work_dir is not None:
+        parsed.write.mode("errorifexists").parquet(f"{work_dir}/parsed")
+        parsed = lines.sparkSession.read.parquet(f"{work_dir}/parsed")
     verdict_parts = [
         parsed.filter(F.col("parse_error").isNotNull()).select(
             "script", "line_number", "table_name", F.col("parse_error").alias("reason")
