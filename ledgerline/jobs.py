@@ -205,11 +205,12 @@ def run_admission(t: Tables, run: str) -> DataFrame:
     """Admit the line change log and write the verdicts, the accepted log, the rejected changes with code and
     message, and the closing article stock; return the verdicts read back."""
     verdicts = _write(admission.admit_line_changes(t.articles, t.line_changes), f"{run}/verdicts")
+    # One join of the log with its verdicts feeds both change tables: status=accepted and status=rejected.
     log = changes.dedupe_changes(t.line_changes)
-    accepted = verdicts.filter(F.col("error_code").isNull()).select("seq")
-    log.join(accepted, "seq", "left_semi").write.mode("errorifexists").parquet(f"{run}/accepted_changes")
-    rejected = verdicts.filter(F.col("error_code").isNotNull()).select("seq", "error_code", "error_message")
-    log.join(rejected, "seq").write.mode("errorifexists").parquet(f"{run}/rejected_changes")
+    judged = log.join(verdicts.select("seq", "error_code", "error_message"), "seq").withColumn(
+        "status", F.when(F.col("error_code").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+    )
+    judged.write.mode("errorifexists").partitionBy("status").parquet(f"{run}/changes")
     admission.closing_stock(t.articles, verdicts).select(
         "article_id", F.col("closing_stock").alias("stock")
     ).write.mode("errorifexists").parquet(f"{run}/article_stock")

@@ -18,6 +18,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    # Target size of a shuffle partition after AQE coalescing; set spark.sql.shuffle.partitions high on large
+    # clusters (for example 4x the total cores) and let AQE merge the small ones.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
 }
 
 
