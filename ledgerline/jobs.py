@@ -49,8 +49,8 @@ def lookup_by_key(spark: SparkSession, tables_dir: str, invoice_id=None, line_no
     """Lines of ``invoice_id`` (default: the invoice with the most stored lines, the costliest lookup)."""
     t = Tables(spark, tables_dir)
     if invoice_id is None:
-        busiest = t.invoice_lines.groupBy("invoice_id").count().orderBy(F.desc("count"), "invoice_id").limit(1)
-        invoice_id = busiest.select("invoice_id").scalar()
+        per_invoice = t.invoice_lines.groupBy("invoice_id").count()
+        invoice_id = per_invoice.agg(F.max_by("invoice_id", F.struct("count", -F.col("invoice_id")))).scalar()
     return lookup_lines(t.invoice_lines, invoice_id, line_no)
 
 
