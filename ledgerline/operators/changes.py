@@ -56,7 +56,7 @@ def replay_last_changes(base: DataFrame, last: DataFrame, keys: list[str]) -> Da
     columns = base.columns
     kept = base.distinct().join(last.select(*keys), keys, "left_anti")
     images = last.filter(F.col("op") != F.lit(DELETE)).select(*columns)
-    return kept.unionByName(images)
+    return append_rows(kept, images)
 
 
 LINE_IMAGE_COLUMNS = ["quantity", "article_id", "unit_price", "line_discount_pct"]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline import schema as S
+from ledgerline.operators.changes import append_rows
 from ledgerline.operators.integrity import rule_passes
 from ledgerline.sources.dumps import load_dumps
 
@@ -80,12 +81,8 @@ def publish_tables(spark: SparkSession, frames: dict[str, DataFrame], out_dir: s
     summary = summaries[0]
     for part in summaries[1:]:
         summary = summary.unionByName(part)
-    return summary.select(
-        "table_name",
-        F.coalesce(F.col("rows_in"), F.lit(0)).cast("bigint").alias("rows_in"),
-        F.coalesce(F.col("rows_published"), F.lit(0)).cast("bigint").alias("rows_published"),
-        F.coalesce(F.col("rows_quarantined"), F.lit(0)).cast("bigint").alias("rows_quarantined"),
-    )
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in SUMMARY_COLUMNS[1:]]
+    return summary.select("table_name", *counts)
 
 
 def load_and_publish(spark: SparkSession, stored: dict[str, DataFrame], script_lines: DataFrame,
@@ -101,5 +98,5 @@ def load_and_publish(spark: SparkSession, stored: dict[str, DataFrame], script_l
     spark.read.parquet(f"{out_dir}/dump_verdicts").filter(F.col("status") == "rejected").write.mode(
         "errorifexists"
     ).parquet(f"{out_dir}/dump_rejects")
-    combined = {t: stored[t].select(*S.SCHEMAS[t].fieldNames()).unionByName(loaded[t]) for t in S.MODEL_TABLES}
+    combined = {t: append_rows(stored[t].select(*S.SCHEMAS[t].fieldNames()), loaded[t]) for t in S.MODEL_TABLES}
     return publish_tables(spark, combined, out_dir)

@@ -6,6 +6,7 @@ from decimal import Decimal
 from helpers import BASE_TIME, change, frame, image, tables
 from ledgerline.operators import admission, changes, merge
 from ledgerline.plans import publish
+from pyspark.sql import functions as F
 
 LINE = (1, 1, 2, "A", Decimal("10.0"), 0)
 
@@ -75,3 +76,13 @@ def test_publish_quarantines_children_of_quarantined_parents(spark, tmp_path):
         "provinces": (2, 0, 2), "towns": (2, 1, 1), "customers": (3, 1, 1), "articles": (1, 1, 0),
         "invoices": (2, 1, 1), "invoice_lines": (2, 1, 1),
     }
+
+
+def test_row_edits_treat_a_null_condition_as_false(spark):
+    df = frame(spark, "invoice_lines", [LINE, (1, 2, None, "B", None, 10)])
+    updated = changes.update_where(df, F.col("quantity") > 1, {"line_discount_pct": F.lit(None)})
+    assert sorted((r.line_no, r.line_discount_pct) for r in updated.collect()) == [(1, None), (2, 10)]
+    kept = changes.delete_where(df, F.col("quantity") > 1)
+    assert [r.line_no for r in kept.collect()] == [2]
+    grown = changes.append_rows(df, spark.createDataFrame([(3, 1)], "invoice_id long, line_no int"))
+    assert grown.count() == 3 and grown.filter(F.col("article_id").isNull()).count() == 1
