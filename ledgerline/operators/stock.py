@@ -120,8 +120,8 @@ def running_total(df: DataFrame, key: str, order: str, value: str, chunks: int =
     sums gives each chunk its offset, and the running total inside a chunk is a window partitioned by
     (key, chunk), co-partitioned with the offset join. Memory and time per task stay bounded by one chunk.
     """
-    bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"))
-    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    bounds = df.agg(F.struct(F.min(order).alias("lo"), F.max(order).alias("hi"))).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
     width = F.greatest((hi - lo) / F.lit(chunks), F.lit(1.0))
     chunked = df.withColumn("_chunk", F.least(F.floor((F.col(order) - lo) / width), F.lit(chunks - 1)).cast("int"))
     sums = chunked.groupBy(key, "_chunk").agg(

@@ -13,8 +13,9 @@ def _articles(spark, rows):
     return frame(spark, "articles", rows)
 
 
-def _verdicts(spark, articles, changes, partitions=None):
-    out = admission.admit_line_changes(_articles(spark, articles), frame(spark, "line_changes", changes), partitions)
+def _verdicts(spark, articles, changes, partitions=None, chunks=256):
+    out = admission.admit_line_changes(_articles(spark, articles), frame(spark, "line_changes", changes), partitions,
+                                       chunks)
     return sorted((r.seq, r.op, r.article_id, r.error_code, r.stock_after) for r in out.collect())
 
 
@@ -94,12 +95,12 @@ def logs(draw):
     return draw(st.permutations(out + copies))
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(log=logs(), opening=st.lists(st.one_of(st.none(), st.integers(0, 15)), min_size=3, max_size=3),
-       partitions=st.sampled_from([1, 3, 8]))
-def test_admission_equals_a_sequential_loop(spark, log, opening, partitions):
+       partitions=st.sampled_from([1, 3, 8]), chunks=st.sampled_from([1, 3, 256]))
+def test_admission_equals_a_sequential_loop(spark, log, opening, partitions, chunks):
     arts = [(code, "X", Decimal("1.0"), s, 1) for code, s in zip(["A", "B", "C"], opening)]
-    assert _verdicts(spark, arts, log, partitions) == brute_force_admission(arts, log)
+    assert _verdicts(spark, arts, log, partitions, chunks) == brute_force_admission(arts, log)
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

@@ -43,5 +43,6 @@ def test_lines_are_reduced_per_invoice_before_the_header_join(spark, tables_dirs
 def test_only_the_admission_fold_leaves_the_jvm(spark, tables_dirs):
     t = Tables(spark, tables_dirs[0])
     plan = _plan(admission.admit_line_changes(t.articles, t.line_changes))
-    assert plan.count("MapInArrow") == 1
+    assert "MapInArrow" in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
     assert "Python" not in _plan(integrity.validate_line_article(t.line_changes, t.articles))
