@@ -133,6 +133,10 @@ def invoice_net_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return billing.invoice_net_totals(Tables(spark, tables_dir))
 
 
+def billing_by_province_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return billing.billing_by_province_month(Tables(spark, tables_dir))
+
+
 def enriched_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and write the billing fact partitioned by invoice year; return it read back."""
     run = new_run_dir(spark, "enriched_invoice_lines")

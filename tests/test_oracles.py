@@ -34,6 +34,7 @@ TABLE_QUERIES = {
                                         reports.LARGE_PROVINCES_BY_SERVED_TOWNS_SQL),
     "enriched_invoice_lines": (billing.enriched_invoice_lines, billing.ENRICHED_INVOICE_LINES_SQL),
     "invoice_net_totals": (billing.invoice_net_totals, billing.INVOICE_NET_TOTALS_SQL),
+    "billing_by_province_month": (billing.billing_by_province_month, billing.BILLING_BY_PROVINCE_MONTH_SQL),
     "check_primary_keys": (integrity.check_primary_keys, integrity.CHECK_PRIMARY_KEYS_SQL),
     "check_foreign_keys": (integrity.check_foreign_keys, integrity.CHECK_FOREIGN_KEYS_SQL),
     "check_value_rules": (integrity.check_value_rules, integrity.CHECK_VALUE_RULES_SQL),
