@@ -109,12 +109,36 @@ def _unquote(tok: Column) -> Column:
     return F.regexp_replace(inner, "''", "'")
 
 
-def convert_value(tok: Column, kind: str, limit) -> tuple[Column, Column]:
-    """(typed value, error text or NULL) for one token of a column of ``kind``."""
-    is_null = tok.isNull() | (F.lower(tok) == "null")
+def token_parts(name: str, kind: str) -> dict[str, Column]:
+    """Intermediate columns read from the token column ``_tok_<name>``: NULL flag, date-call flag, unquoted
+    text, and the rounded number or the parsed date for numeric and date columns."""
+    tok = F.col(f"_tok_{name}")
     is_quoted = tok.startswith("'")
     is_date_call = F.lower(tok).startswith("to_date")
-    text = F.when(is_quoted, _unquote(tok)).otherwise(tok)
+    parts = {
+        f"_null_{name}": tok.isNull() | (F.lower(tok) == "null"),
+        f"_call_{name}": F.coalesce(is_date_call, F.lit(False)),
+        f"_text_{name}": F.when(is_quoted, _unquote(tok)).otherwise(tok),
+    }
+    if kind == "date":
+        args = F.regexp_extract_all(tok, F.lit(_QUOTED), 0)
+        date_text = trimmed(_unquote(F.try_element_at(args, F.lit(1))))
+        fmt = F.lower(trimmed(_unquote(F.try_element_at(args, F.lit(2)))))
+        parts[f"_date_{name}"] = F.when(
+            is_date_call & (fmt == "dd-mm-yyyy") & date_text.rlike(r"^\d{1,2}-\d{1,2}-\d{4}$"),
+            F.try_to_date(date_text, "d-M-yyyy"),
+        )
+    elif kind != "text":
+        text = F.when(is_quoted, _unquote(tok)).otherwise(tok)
+        numeric = F.when(~is_date_call & text.rlike(_NUMERIC_TEXT), trimmed(text))
+        parts[f"_num_{name}"] = F.round(numeric.try_cast("decimal(38,10)"), 1 if kind == "price" else 0)
+        parts[f"_numeric_{name}"] = numeric.isNotNull()
+    return parts
+
+
+def convert_value(name: str, kind: str, limit) -> tuple[Column, Column]:
+    """(typed value, error text or NULL) for column ``name`` of ``kind``, from its ``token_parts``."""
+    is_null, is_date_call, text = F.col(f"_null_{name}"), F.col(f"_call_{name}"), F.col(f"_text_{name}")
     if kind == "text":
         value = F.when(~is_null & ~is_date_call, text)
         error = (
@@ -124,23 +148,14 @@ def convert_value(tok: Column, kind: str, limit) -> tuple[Column, Column]:
         )
         return value.cast("string"), error
     if kind == "date":
-        args = F.regexp_extract_all(tok, F.lit(_QUOTED), 0)
-        date_text = trimmed(_unquote(F.try_element_at(args, F.lit(1))))
-        fmt = F.lower(trimmed(_unquote(F.try_element_at(args, F.lit(2)))))
-        parsed = F.when(
-            (fmt == "dd-mm-yyyy") & date_text.rlike(r"^\d{1,2}-\d{1,2}-\d{4}$"),
-            F.try_to_date(date_text, "d-M-yyyy"),
-        )
-        value = F.when(is_date_call, parsed)
+        parsed = F.col(f"_date_{name}")
         error = (
             F.when(is_null, F.lit(None))
             .when(~is_date_call, F.lit("date without to_date"))
             .when(parsed.isNull(), F.lit("invalid date"))
         )
-        return value, error
-    numeric = F.when(~is_null & ~is_date_call & text.rlike(_NUMERIC_TEXT), trimmed(text))
-    scale = 1 if kind == "price" else 0
-    number = F.round(numeric.try_cast("decimal(38,10)"), scale)
+        return parsed, error
+    number = F.col(f"_num_{name}")
     if kind == "price":
         too_big = F.abs(number) >= PRICE_LIMIT
         value = number.try_cast("decimal(6,1)")
@@ -152,28 +167,40 @@ def convert_value(tok: Column, kind: str, limit) -> tuple[Column, Column]:
         value = number.try_cast("bigint")
     error = (
         F.when(is_null, F.lit(None))
-        .when(numeric.isNull(), F.lit("not a number"))
+        .when(~F.col(f"_numeric_{name}"), F.lit("not a number"))
         .when(number.isNull() | too_big, F.lit("number too large for its column"))
     )
     return F.when(~is_null & ~too_big, value), error
 
 
 def convert_table(parsed: DataFrame, table: str) -> DataFrame:
-    """Typed rows of one table with a ``reason`` (NULL when every value converts)."""
+    """Typed rows of one table with a ``reason`` (NULL when every value converts).
+
+    The conversion runs as three projections (tokens, token parts, values) rather than one, so that each
+    intermediate value is computed once and each generated method stays small enough for the JIT compiler.
+    """
     rows = parsed.filter((F.col("table_name") == table) & F.col("parse_error").isNull())
     pairs = F.map_from_arrays(F.col("columns"), F.col("tokens"))
     schema = S.SCHEMAS[table]
     limits = COLUMN_LIMITS[table]
     declared = [name for name, _, _ in limits]
     unknown_column = F.size(F.array_except(F.col("columns"), F.array(*[F.lit(c) for c in declared]))) > 0
-    values, errors = [], [F.when(unknown_column, F.lit("unknown column"))]
+    tokens = rows.select(
+        "script", "line_number", "table_name", unknown_column.alias("_unknown_column"),
+        *[F.when(F.array_contains("columns", name), F.element_at(pairs, F.lit(name))).alias(f"_tok_{name}")
+          for name in declared],
+    )
+    parts = {}
+    for name, kind, _ in limits:
+        parts.update(token_parts(name, kind))
+    staged = tokens.withColumns(parts)
+    values, errors = [], [F.when(F.col("_unknown_column"), F.lit("unknown column"))]
     for name, kind, limit in limits:
-        tok = F.when(F.array_contains("columns", name), F.element_at(pairs, F.lit(name)))
-        value, error = convert_value(tok, kind, limit)
+        value, error = convert_value(name, kind, limit)
         values.append(value.cast(schema[name].dataType).alias(name))
         errors.append(F.when(error.isNotNull(), F.concat(F.lit(f"{name}: "), error)))
     reason = F.try_element_at(F.array_compact(F.array(*errors)), F.lit(1))
-    return rows.select("script", "line_number", "table_name", reason.alias("reason"), *values)
+    return staged.select("script", "line_number", "table_name", reason.alias("reason"), *values)
 
 
 def reject_repeated_keys(rows: DataFrame, table: str) -> DataFrame:
@@ -204,8 +231,8 @@ def spread(lines: DataFrame) -> DataFrame:
 def load_dumps(lines: DataFrame, work_dir: str | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
     """(verdicts, accepted rows per table). Verdicts: script, line_number, table_name, status, reason.
 
-    With ``work_dir`` the parsed statements are written there once and every table reads them back, instead of
-    each table's conversion parsing the dump again.
+    With ``work_dir`` the parsed statements, and then each table's converted rows, are written there once and
+    read back, so neither the parse nor a conversion runs twice (verdicts and accepted rows share them).
     """
     parsed = parse_statements(spread(lines))
     if work_dir is not None:
@@ -219,6 +246,9 @@ def load_dumps(lines: DataFrame, work_dir: str | None = None) -> tuple[DataFrame
     accepted = {}
     for table in S.MODEL_TABLES:
         rows = reject_repeated_keys(convert_table(parsed, table), table)
+        if work_dir is not None:
+            rows.write.mode("errorifexists").parquet(f"{work_dir}/converted/{table}")
+            rows = lines.sparkSession.read.parquet(f"{work_dir}/converted/{table}")
         verdict_parts.append(rows.select("script", "line_number", "table_name", "reason"))
         accepted[table] = rows.filter(F.col("reason").isNull()).select(*S.SCHEMAS[table].fieldNames())
     verdicts = verdict_parts[0]
