@@ -6,6 +6,7 @@ folder named by ``spark.checkpoint.dir``; the jobs read it from the session and
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,10 +36,17 @@ def build_session(master: str | None = None, app_name: str = "ledgerline", conf:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and job outputs, from ``spark.checkpoint.dir``."""
+    """The cluster-wide folder for checkpoints and job outputs, from ``spark.checkpoint.dir``.
+
+    A cluster must name it. Only a local-mode session, whose executors all run in this process, gets a fresh
+    folder of its own when none is set.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that write tables need a folder shared by all executors"
