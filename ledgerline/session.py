@@ -22,6 +22,10 @@ RECOMMENDED_CONF = {
     # Target size of a shuffle partition after AQE coalescing; set spark.sql.shuffle.partitions high on large
     # clusters (for example 4x the total cores) and let AQE merge the small ones.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Streaming de-duplication and per-article state grow with the logs; RocksDB keeps them on local disk with
+    # incremental checkpoints instead of on the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
