@@ -110,10 +110,8 @@ def check_restricted_deletes(t: Tables) -> DataFrame:
 
 def validate_invoice_customer(invoices: DataFrame, customers: DataFrame) -> DataFrame:
     """Stored invoice rows whose customer is NULL or unknown, with the invoice trigger's error."""
-    known = customers.select("customer_id")
-    bad = invoices.filter(F.col("customer_id").isNull()).unionByName(
-        invoices.filter(F.col("customer_id").isNotNull()).join(known, "customer_id", "left_anti").select(*invoices.columns)
-    )
+    known = customers.select("customer_id", F.lit(True).alias("_known")).dropDuplicates(["customer_id"])
+    bad = invoices.join(known, "customer_id", "left").filter(F.col("_known").isNull())
     return bad.select(
         "invoice_id", "customer_id",
         F.lit(S.UNKNOWN_CUSTOMER_CODE).alias("error_code"), F.lit(S.UNKNOWN_CUSTOMER_MESSAGE).alias("error_message"),
