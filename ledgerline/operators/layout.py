@@ -1,0 +1,23 @@
+"""Data layout helpers: spreading few-split inputs and size-checked broadcasts."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when they arrive in fewer splits than that (a few large files), for CPU-heavy
+    work per row; inputs that already come in many splits are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
+    """Mark ``df`` for broadcast when a count proves it has at most ``max_rows`` rows (one number reaches the
+    driver); otherwise return it unchanged so the planner picks a shuffled strategy."""
+    if df.agg(F.count(F.lit(1))).first()[0] <= max_rows:
+        return F.broadcast(df), True
+    return df, False

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline import schema as S
+from ledgerline.operators.layout import spread
 
 # Declared column limits: ("text", max characters), ("int", max digits), ("id", None), ("price", None), ("date", None).
 COLUMN_LIMITS = {
@@ -218,16 +219,6 @@ def reject_repeated_keys(rows: DataFrame, table: str) -> DataFrame:
     )
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread the lines over all cores when they arrive in fewer splits than that (a few large dump files);
-    parsing is pure CPU work per line, so a round-robin exchange of the raw text pays for itself. Inputs that
-    already come in many splits are left as they are."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def load_dumps(lines: DataFrame, work_dir: str | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
     """(verdicts, accepted rows per table). Verdicts: script, line_number, table_name, status, reason.
 
