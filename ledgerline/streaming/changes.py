@@ -177,7 +177,10 @@ def invoices_after_stream(spark: SparkSession, invoices: DataFrame, out: str) ->
 
 RECEIVED_SCHEMA = S.LINE_CHANGES
 VERDICT_SCHEMA = admission.VERDICTS
-STOCK_SCHEMA = T.StructType([T.StructField("article_id", T.StringType()), T.StructField("stock", T.IntegerType())])
+STOCK_SCHEMA = T.StructType(
+    [T.StructField("article_id", T.StringType()), T.StructField("stock", T.IntegerType()),
+     T.StructField("stock_before", T.IntegerType())]
+)
 PROGRESS_SCHEMA = T.StructType(
     [T.StructField("sealed_upto", T.TimestampType()), T.StructField("max_seen", T.TimestampType())]
 )
@@ -193,9 +196,13 @@ def _progress(spark: SparkSession, out: str):
     return (rows[0].sealed_upto, rows[0].max_seen) if rows else (None, None)
 
 
-def current_stock(spark: SparkSession, articles: DataFrame, out: str) -> DataFrame:
-    """Each article's stock after the changes sealed so far (opening stock when none)."""
-    carried = batches.read_batches(spark, f"{out}/stock", STOCK_SCHEMA).groupBy("article_id").agg(
+def current_stock(spark: SparkSession, articles: DataFrame, out: str, before: int | None = None) -> DataFrame:
+    """Each article's stock after the changes sealed so far, or by the seals of batches before ``before``
+    (opening stock when none)."""
+    sealed = batches.read_batches(spark, f"{out}/stock", STOCK_SCHEMA)
+    if before is not None:
+        sealed = sealed.filter(F.col("batch_id") < before)
+    carried = sealed.groupBy("article_id").agg(
         F.max_by("stock", "batch_id").alias("carried"), F.lit(True).alias("touched")
     )
     joined = articles.select("article_id", "stock").join(carried, "article_id", "left")
@@ -215,7 +222,8 @@ def seal(spark: SparkSession, articles: DataFrame, out: str, batch_id: int, afte
     if upto is not None:
         window = window & (F.col("changed_at") <= F.lit(upto))
     due = received.filter(window).dropDuplicates(["seq"])
-    opening = current_stock(spark, articles, out)
+    # Only earlier seals count, so a seal retried after a crash starts from the same stock.
+    opening = current_stock(spark, articles, out, before=batch_id)
     verdicts = admission.admit_line_changes(opening, due)
     if after is not None:
         # Deliveries later than the allowance find their window already sealed: they are not dropped but
@@ -235,7 +243,7 @@ def seal(spark: SparkSession, articles: DataFrame, out: str, batch_id: int, afte
     written = batches.read_batches(spark, f"{out}/verdicts", VERDICT_SCHEMA).filter(F.col("batch_id") == batch_id)
     closing = written.filter(F.col("article_id").isNotNull()).groupBy("article_id").agg(
         F.max_by("stock_after", "seq").alias("stock")
-    ).join(opening.select("article_id"), "article_id", "left_semi")
+    ).join(opening.withColumnRenamed("stock", "stock_before"), "article_id")
     batches.write_batch(closing, f"{out}/stock", batch_id)
     accepted = written.filter(F.col("error_code").isNull()).select("seq")
     batches.write_batch(
@@ -293,6 +301,14 @@ def admitted_verdicts(spark: SparkSession, out: str) -> DataFrame:
     return batches.read_batches(spark, f"{out}/verdicts", VERDICT_SCHEMA).drop("batch_id")
 
 
+def reorder_alerts(spark: SparkSession, articles: DataFrame, out: str) -> DataFrame:
+    """Every reorder alert raised so far by ordered admission: an article whose stock fell under its minimum
+    in a seal, with the stock before and after that seal, the units needed to reach the minimum, and the
+    micro-batch of the seal. Each seal records the stock before and after for the articles it touched."""
+    sealed = batches.read_batches(spark, f"{out}/stock", STOCK_SCHEMA).withColumnRenamed("stock", "stock_after")
+    return admission.reorder_crossings(articles, sealed)
+
+
 def lines_after_stream(spark: SparkSession, invoice_lines: DataFrame, out: str) -> DataFrame:
     """The invoice lines with every change accepted so far by ordered admission merged in."""
     accepted = batches.read_batches(spark, f"{out}/accepted", ACCEPTED_LINE_SCHEMA).drop("batch_id")

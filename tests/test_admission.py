@@ -112,3 +112,18 @@ def test_running_total_does_not_depend_on_chunking(spark, log):
         out = stock.stock_ledger(_articles(spark, arts), frame(spark, "line_changes", log), chunks=chunks)
         results.append(sorted(tuple(r) for r in out.collect()))
     assert results[0] == results[1] == results[2]
+
+
+def test_reorder_crossings_alert_only_when_falling_under_the_minimum(spark):
+    arts = frame(spark, "articles", [
+        ("FALLS", "a", Decimal("1.0"), 9, 3), ("STAYS_UNDER", "b", Decimal("1.0"), 9, 3),
+        ("AT_MIN", "c", Decimal("1.0"), 9, 3), ("WAS_NULL", "d", Decimal("1.0"), 9, 3),
+        ("BECOMES_NULL", "e", Decimal("1.0"), 9, 3), ("NO_MIN", "f", Decimal("1.0"), 9, None),
+        ("NOT_BEFORE", None, Decimal("1.0"), 9, 3), ("RISES", "g", Decimal("1.0"), 9, 3),
+    ])
+    steps = spark.createDataFrame([
+        ("FALLS", 5, 2), ("STAYS_UNDER", 2, 1), ("AT_MIN", 4, 3), ("WAS_NULL", None, 1), ("BECOMES_NULL", 5, None),
+        ("NO_MIN", 5, 1), ("NOT_BEFORE", None, 0), ("RISES", 1, 5), ("UNKNOWN", 9, 0),
+    ], "article_id string, stock_before int, stock_after int")
+    got = sorted(tuple(r) for r in admission.reorder_crossings(arts, steps).collect())
+    assert got == [("FALLS", "a", 5, 2, 3, 1), ("NOT_BEFORE", None, None, 0, 3, 3), ("WAS_NULL", "d", None, 1, 3, 2)]

@@ -105,3 +105,35 @@ def test_invoice_stream_merge_equals_batch(spark, tmp_path):
     got = sorted(tuple(r) for r in SC.invoices_after_stream(spark, invoices, out).collect())
     batch, _ = merge.apply_invoice_changes(invoices, spark.createDataFrame(log, S.INVOICE_CHANGES), customers, lines)
     assert got == sorted(tuple(r) for r in batch.collect()) == [(20, dt.date(2000, 2, 1), 1, 16, 5)]
+
+
+def test_reorder_alerts_follow_the_sealed_stock(spark, tmp_path):
+    arts_rows = [("A", "X", Decimal("1.0"), 10, 8), ("B", "Y", Decimal("1.0"), 4, 3), ("C", "Z", Decimal("1.0"), None, 1),
+                 ("Q", "W", Decimal("1.0"), 0, 2)]
+    rows = _log()
+    arts = frame(spark, "articles", arts_rows)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _feed(spark, rows, str(tmp_path), lambda s: SC.start_ordered_admission(s, arts, out, ckpt, dt.timedelta(hours=5)))
+    SC.flush_ordered_admission(spark, arts, out)
+    got = sorted((r.batch_id, r.article_id, r.stock_before, r.stock_after, r.units_needed)
+                 for r in SC.reorder_alerts(spark, arts, out).collect())
+    # A plain loop over the stock each seal left, starting from the opening stock.
+    minimum = {a[0]: a[4] for a in arts_rows}
+    level = {a[0]: a[3] for a in arts_rows}
+    sealed = spark.read.parquet(f"{out}/stock/*/*").collect()
+    expected = []
+    for batch_id in sorted({r.batch_id for r in sealed}):
+        for r in sorted((r for r in sealed if r.batch_id == batch_id), key=lambda r: r.article_id):
+            prev, level[r.article_id] = level[r.article_id], r.stock
+            under = r.stock is not None and r.stock < minimum[r.article_id]
+            was_under = prev is not None and prev < minimum[r.article_id]
+            if under and not was_under:
+                expected.append((batch_id, r.article_id, prev, r.stock, minimum[r.article_id] - r.stock))
+    assert got == sorted(expected)
+    assert got, "the made-up log should push some article under its minimum"
+    # Every article that the stream leaves under its minimum without starting there has been alerted.
+    final = SC.current_stock(spark, arts, out).collect()
+    ends_under = {r.article_id for r in final if r.stock is not None and r.stock < minimum[r.article_id]}
+    fell = ends_under - {a[0] for a in arts_rows if a[3] is not None and a[3] < a[4]}
+    assert fell
+    assert fell <= {g[1] for g in got}
