@@ -20,8 +20,19 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
+def _complete_attempt(spark: SparkSession, fs, batch) -> str | None:
+    """The smallest complete attempt of one batch folder (for determinism), or None."""
+    attempts = sorted(
+        a.getPath().toString()
+        for a in fs.listStatus(batch)
+        if a.getPath().getName().startswith("attempt-")
+        and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+    )
+    return attempts[0] if attempts else None
+
+
 def complete_attempts(spark: SparkSession, table: str) -> dict[int, str]:
-    """batch_id -> the path of one complete attempt (the smallest attempt name, for determinism)."""
+    """batch_id -> the path of one complete attempt."""
     fs, root = _fs(spark, table)
     if not fs.exists(root):
         return {}
@@ -30,20 +41,20 @@ def complete_attempts(spark: SparkSession, table: str) -> dict[int, str]:
         name = batch.getPath().getName()
         if not name.startswith("batch-"):
             continue
-        batch_id = int(name.split("-", 1)[1])
-        attempts = sorted(
-            a.getPath().toString()
-            for a in fs.listStatus(batch.getPath())
-            if a.getPath().getName().startswith("attempt-")
-            and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
-        )
-        if attempts:
-            found[batch_id] = attempts[0]
+        attempt = _complete_attempt(spark, fs, batch.getPath())
+        if attempt:
+            found[int(name.split("-", 1)[1])] = attempt
     return found
 
 
+def batch_attempt(spark: SparkSession, table: str, batch_id: int) -> str | None:
+    """The complete attempt of one batch, looking only into that batch's folder."""
+    fs, batch = _fs(spark, f"{table}/batch-{batch_id}")
+    return _complete_attempt(spark, fs, batch) if fs.exists(batch) else None
+
+
 def is_committed(spark: SparkSession, table: str, batch_id: int) -> bool:
-    return batch_id in complete_attempts(spark, table)
+    return batch_attempt(spark, table, batch_id) is not None
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -64,3 +75,12 @@ def read_batches(spark: SparkSession, table: str, schema) -> DataFrame:
     return spark.read.schema(full).parquet(*[attempts[b] for b in sorted(attempts)]).select(
         *full.fieldNames()
     )
+
+
+def read_batch(spark: SparkSession, table: str, schema, batch_id: int) -> DataFrame:
+    """One committed batch of ``table`` with its ``batch_id`` column; empty with ``schema`` when not committed."""
+    attempt = batch_attempt(spark, table, batch_id)
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    if attempt is None:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(attempt).select(*full.fieldNames())

@@ -230,8 +230,9 @@ def seal(spark: SparkSession, articles: DataFrame, out: str, batch_id: int, afte
         # rejected as out of order, at the stock their article has now.
         judged = batches.read_batches(spark, f"{out}/verdicts", VERDICT_SCHEMA).select("seq")
         late = (
-            arrived.filter((F.col("batch_id") == batch_id) & (F.col("changed_at") <= F.lit(after)))
-            .drop("batch_id").dropDuplicates(["seq"]).join(judged, "seq", "left_anti")
+            batches.read_batch(spark, f"{out}/received", RECEIVED_SCHEMA, batch_id)
+            .filter(F.col("changed_at") <= F.lit(after)).drop("batch_id")
+            .dropDuplicates(["seq"]).join(judged, "seq", "left_anti")
             .select("seq", "op", change_article().alias("article_id"))
             .join(opening.withColumnRenamed("stock", "stock_after"), "article_id", "left")
         )
@@ -240,7 +241,7 @@ def seal(spark: SparkSession, articles: DataFrame, out: str, batch_id: int, afte
             F.lit(S.OUT_OF_ORDER_MESSAGE).alias("error_message"), "stock_after",
         ))
     batches.write_batch(verdicts, f"{out}/verdicts", batch_id)
-    written = batches.read_batches(spark, f"{out}/verdicts", VERDICT_SCHEMA).filter(F.col("batch_id") == batch_id)
+    written = batches.read_batch(spark, f"{out}/verdicts", VERDICT_SCHEMA, batch_id)
     closing = written.filter(F.col("article_id").isNotNull()).groupBy("article_id").agg(
         F.max_by("stock_after", "seq").alias("stock")
     ).join(opening.withColumnRenamed("stock", "stock_before"), "article_id")
@@ -270,8 +271,8 @@ def start_ordered_admission(stream: DataFrame, articles: DataFrame, out: str, ch
         spark = batch.sparkSession
         batches.write_batch(batch.dropDuplicates(["seq"]), f"{out}/received", batch_id)
         after, max_seen = _progress(spark, out)
-        newest = batches.read_batches(spark, f"{out}/received", RECEIVED_SCHEMA).filter(
-            F.col("batch_id") == batch_id).agg(F.max("changed_at")).first()[0]
+        newest = batches.read_batch(spark, f"{out}/received", RECEIVED_SCHEMA, batch_id).agg(
+            F.max("changed_at")).first()[0]
         if newest is not None and (max_seen is None or newest > max_seen):
             max_seen = newest
         if max_seen is None:
