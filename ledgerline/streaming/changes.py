@@ -227,19 +227,25 @@ def seal(spark: SparkSession, articles: DataFrame, out: str, batch_id: int, afte
     verdicts = admission.admit_line_changes(opening, due)
     if after is not None:
         # Deliveries later than the allowance find their window already sealed: they are not dropped but
-        # rejected as out of order, at the stock their article has now.
-        judged = batches.read_batches(spark, f"{out}/verdicts", VERDICT_SCHEMA).select("seq")
-        late = (
+        # rejected as out of order, at the stock their article has now. Only this batch's late rows are checked
+        # against earlier verdicts, and only the verdicts within their seq range are read.
+        arrived_late = (
             batches.read_batch(spark, f"{out}/received", RECEIVED_SCHEMA, batch_id)
-            .filter(F.col("changed_at") <= F.lit(after)).drop("batch_id")
-            .dropDuplicates(["seq"]).join(judged, "seq", "left_anti")
-            .select("seq", "op", change_article().alias("article_id"))
-            .join(opening.withColumnRenamed("stock", "stock_after"), "article_id", "left")
+            .filter(F.col("changed_at") <= F.lit(after)).drop("batch_id").dropDuplicates(["seq"])
         )
-        verdicts = verdicts.unionByName(late.select(
-            "seq", "op", "article_id", F.lit(S.OUT_OF_ORDER_CODE).alias("error_code"),
-            F.lit(S.OUT_OF_ORDER_MESSAGE).alias("error_message"), "stock_after",
-        ))
+        lo, hi = arrived_late.agg(F.min("seq"), F.max("seq")).first()
+        if lo is not None:
+            judged = batches.read_batches(spark, f"{out}/verdicts", VERDICT_SCHEMA).filter(
+                F.col("seq").between(lo, hi)).select("seq")
+            late = (
+                arrived_late.join(judged, "seq", "left_anti")
+                .select("seq", "op", change_article().alias("article_id"))
+                .join(opening.withColumnRenamed("stock", "stock_after"), "article_id", "left")
+            )
+            verdicts = verdicts.unionByName(late.select(
+                "seq", "op", "article_id", F.lit(S.OUT_OF_ORDER_CODE).alias("error_code"),
+                F.lit(S.OUT_OF_ORDER_MESSAGE).alias("error_message"), "stock_after",
+            ))
     batches.write_batch(verdicts, f"{out}/verdicts", batch_id)
     written = batches.read_batch(spark, f"{out}/verdicts", VERDICT_SCHEMA, batch_id)
     closing = written.filter(F.col("article_id").isNotNull()).groupBy("article_id").agg(
