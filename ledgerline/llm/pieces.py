@@ -9,11 +9,11 @@ the neighbouring edges whose piece has the best score until none is left, as the
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 MARK = "▁"
 _WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Words whose pieces each Python worker remembers.
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 1 << 18
+#: Documents that a worker hands back at a time; piece ids take more room than the texts they come from.
+DOCUMENTS_AT_ONCE = 256
 #: What a unigram path pays for a character without a piece, below the lowest score of the table.
 UNKNOWN_PENALTY = 10.0
 
@@ -66,13 +68,13 @@ class PieceTable:
 
     @cached_property
     def word_ids(self):
-        """``segment`` with a bounded memory of recent words."""
-        return lru_cache(REMEMBERED_WORDS)(self.segment)
+        """The ids of ``segment`` as bytes of int32, with a bounded memory of recent words."""
+        return lru_cache(REMEMBERED_WORDS)(lambda word: array("i", self.segment(word)).tobytes())
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "word_ids"}
 
-    def segment(self, word: str) -> tuple[int, ...]:
+    def segment(self, word: str) -> list[int]:
         """Piece ids of one word; characters without a piece become their UTF-8 bytes."""
         ends = self._merged(word) if self.by_merging else self._best_path(word)
         ids, start = [], 0
@@ -80,7 +82,7 @@ class PieceTable:
             edge = self.edges.get(word[start:end])
             ids += [edge[0]] if edge else [self.byte_ids[b] for b in word[start:end].encode()]
             start = end
-        return tuple(ids)
+        return ids
 
     def _best_path(self, word: str) -> list[int]:
         """Ends of the edges on the best path (Viterbi); of equal paths the one with the longer last piece."""
@@ -123,7 +125,7 @@ class PieceTable:
         marked = text.replace(" ", MARK)
         if self.leading_mark and text:
             marked = MARK + marked
-        return np.fromiter(chain.from_iterable(map(self.word_ids, _WORDS.findall(marked))), np.int32)
+        return np.frombuffer(b"".join(map(self.word_ids, _WORDS.findall(marked))), np.int32)
 
     @cached_property
     def _bytes(self) -> list[bytes]:
@@ -138,6 +140,10 @@ class PieceTable:
         return text[1:] if self.leading_mark and text.startswith(" ") else text
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return (batch.slice(i, DOCUMENTS_AT_ONCE) for batch in batches for i in range(0, len(batch), DOCUMENTS_AT_ONCE))
+
+
 def encode_column(spark: SparkSession, table: PieceTable, text: Column | str) -> Column:
     """Piece ids of a text column as array<int>; NULL and empty texts have none.
 
@@ -148,7 +154,7 @@ def encode_column(spark: SparkSession, table: PieceTable, text: Column | str) ->
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in _slices(batches):
             ids = [shared.value.encode(t.as_py() or "") for t in texts]
             offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
@@ -165,7 +171,7 @@ def decode_column(spark: SparkSession, table: PieceTable, ids: Column | str) ->
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
+        for lists in _slices(batches):
             yield pa.array([shared.value.decode(i.values.to_numpy()) if i.is_valid else "" for i in lists], pa.string())
 
     return decode(F.col(ids) if isinstance(ids, str) else ids)
