@@ -56,24 +56,17 @@ def _end_of_mix(copies: DataFrame, budget: Column) -> float:
     return last if last is not None else full["step"] / STEPS - 0.5 / STEPS
 
 
-def mix(documents: DataFrame, weights: Sequence[float], max_repeats: int = 3, budget: int | None = None,
-        id_column: str = "doc_id", source_column: str = "source", text_column: str = "text") -> DataFrame:
-    """Choose how often each document goes into a mix in which every source comes near its target number of words.
+def _order(id_column: Column) -> Column:
+    """A document's place in the shuffled order of its source."""
+    return F.xxhash64(id_column.cast("string"))
 
-    Documents of a source are queued in a shuffled order (by a hash of the id, so reruns agree), the whole source up
-    to ``max_repeats`` times over. A queued copy finishes at the virtual time (words of its source up to and with it)
-    / (the source's target); the copies of all sources are taken by finish time until the budget is used up. Targets:
-    see ``source_targets``.
 
-    Returns one row for each input row: the id column, ``size`` (words, 0 for NULL or empty text), ``source_size``,
-    ``target`` and ``copies`` (0 to ``max_repeats``). NULL is a source like any other; rows without words are never
-    taken alone and follow their neighbours in the queue; repeated rows count each; an empty table gives an empty
-    result; other columns do not matter.
-    """
-    order = F.xxhash64(F.col("id").cast("string"))
+def _queue(documents: DataFrame, weights: Sequence[float], max_repeats: int, budget: int | None, id_column: str,
+           source_column: str, text_column: str) -> tuple[DataFrame, DataFrame]:
+    """The documents' sizes (id, source, order, range, size), and how far each source's queue gets (``last``)."""
     sizes = stored(documents.select(
         F.col(id_column).alias("id"), F.col(source_column).alias("source"), word_count(text_column).alias("size"),
-    ).withColumn("order", order).withColumn("range", F.shiftright("order", 54).cast("int")), "mix")
+    ).withColumn("order", _order(F.col("id"))).withColumn("range", F.shiftright("order", 54).cast("int")), "mix")
     cells = sizes.groupBy("source", "range").agg(F.sum("size").alias("cell_size"))
     targets = stored(source_targets(cells.groupBy("source").agg(F.sum("cell_size").alias("source_size")),
                                     weights, max_repeats, budget), "mix")
@@ -97,8 +90,42 @@ def mix(documents: DataFrame, weights: Sequence[float], max_repeats: int = 3, bu
     ends = targets.join(
         copies.filter(F.col("finish") <= end).groupBy(F.col("source").alias("s"))
         .agg(F.max(F.struct("turn", "order", "id")).alias("last")), F.col("source").eqNullSafe(F.col("s")), "left").drop("s")
-    ends = stored(ends, "mix").withColumnRenamed("source", "s")
-    reached = F.struct("order", "id") <= F.struct("last.order", "last.id")
-    taken = F.coalesce(F.col("last.turn") + reached.cast("int"), F.lit(0))
-    return sizes.join(ends, F.col("source").eqNullSafe(F.col("s"))).select(
-        F.col("id").alias(id_column), "size", "source_size", "target", taken.alias("copies"))
+    return sizes, stored(ends, "mix")
+
+
+def _copies(source: Column, order: Column, id_column: Column, ends: DataFrame) -> tuple[Column, Column]:
+    """Join condition with ``ends``, and how often a document is taken: full turns and, if the last one got so far, one more."""
+    reached = F.struct(order, id_column) <= F.struct(ends["last"]["order"], ends["last"]["id"])
+    return source.eqNullSafe(ends["source"]), F.coalesce(ends["last"]["turn"] + reached.cast("int"), F.lit(0))
+
+
+def mix(documents: DataFrame, weights: Sequence[float], max_repeats: int = 3, budget: int | None = None,
+        id_column: str = "doc_id", source_column: str = "source", text_column: str = "text") -> DataFrame:
+    """Choose how often each document goes into a mix in which every source comes near its target number of words.
+
+    Documents of a source are queued in a shuffled order (by a hash of the id, so reruns agree), the whole source up
+    to ``max_repeats`` times over. A queued copy finishes at the virtual time (words of its source up to and with it)
+    / (the source's target); the copies of all sources are taken by finish time until the budget is used up. Targets:
+    see ``source_targets``.
+
+    Returns one row for each input row: the id column, ``size`` (words, 0 for NULL or empty text), ``source_size``,
+    ``target`` and ``copies`` (0 to ``max_repeats``). NULL is a source like any other; rows without words are never
+    taken alone and follow their neighbours in the queue; repeated rows count each; an empty table gives an empty
+    result; other columns do not matter.
+    """
+    sizes, ends = _queue(documents, weights, max_repeats, budget, id_column, source_column, text_column)
+    same, copies = _copies(sizes["source"], sizes["order"], sizes["id"], ends)
+    return sizes.join(ends, same).select(sizes["id"].alias(id_column), "size", "source_size", "target", copies.alias("copies"))
+
+
+def mixed_documents(documents: DataFrame, weights: Sequence[float], max_repeats: int = 3, budget: int | None = None,
+                    id_column: str = "doc_id", source_column: str = "source", text_column: str = "text") -> DataFrame:
+    """The mix itself: each row of ``documents``, all columns kept, as often as ``mix`` takes it.
+
+    Only the small table of the sources' ends is joined, so texts are not shuffled.
+    """
+    _, ends = _queue(documents, weights, max_repeats, budget, id_column, source_column, text_column)
+    same, copies = _copies(documents[source_column], _order(documents[id_column]), documents[id_column], ends)
+    repeated = documents.join(ends, same).select(
+        *(documents[c] for c in documents.columns), F.explode(F.array_repeat(F.lit(True), copies)).alias("_taken"))
+    return repeated.select(*(repeated[i] for i in range(len(documents.columns))))

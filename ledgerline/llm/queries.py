@@ -7,9 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import credentials, inner_products, mixing, personal_data, quality, simhash, urls
+from ledgerline.llm import credentials, inner_products, mixing, personal_data, quality, simhash, urls, warc
 from ledgerline.llm.pieces import PieceTable, decode_column, encode_column
 from ledgerline.llm.tables import read_table
+from ledgerline.session import new_run_dir
 
 #: Weights that sources take in turn, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -107,3 +108,11 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = read_table(spark, tables_dir, "documents").select("doc_id", "text", encode_column(spark, table, "text").alias("pieces"))
     restored = decode_column(spark, table, "pieces") == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", restored.alias("restored"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to WARC archives and report each record as it is read back."""
+    folder = new_run_dir(spark, "corpus/archives")
+    warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
+    records = warc.read_archives(spark, folder, with_payload=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,3 +37,20 @@ def word_count(text: Column | str) -> Column:
     """Number of words (``WORD_PATTERN``) of a text; 0 for NULL."""
     column = F.col(text) if isinstance(text, str) else text
     return F.coalesce(F.regexp_count(column, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+
+
+def with_range(df: DataFrame, number_column: str, cuts: list[float], name: str = "range") -> DataFrame:
+    """Add the position of the range that holds each number, as a double; ``cuts`` are the lower ends but the first."""
+    if not cuts:
+        return df.withColumn(name, F.lit(0.0))
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    position = name + "_position"
+    numbered = df.withColumn(position, F.coalesce(F.col(number_column).cast("double"), F.lit(float("-inf"))))
+    return Bucketizer(splits=splits, inputCol=position, outputCol=name).transform(numbered).drop(position)
+
+
+def even_cuts(df: DataFrame, number_column: str, rows_in_range: int) -> list[float]:
+    """Cuts that leave about ``rows_in_range`` rows in each range."""
+    numbers = df.select(F.col(number_column).cast("double").alias("n"))
+    ranges = max(1, numbers.count() // rows_in_range)
+    return numbers.approxQuantile("n", [i / ranges for i in range(1, ranges)], 0.1 / ranges) if ranges > 1 else []
