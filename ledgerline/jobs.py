@@ -15,15 +15,7 @@ from ledgerline.operators import admission, changes, integrity, merge, stock
 from ledgerline.plans import billing, publish, reports
 from ledgerline.session import new_run_dir
 from ledgerline.sources import dumps
-from ledgerline.sources.tables import Tables, scan_typed_table as scan_tables
-
-
-def _write(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+from ledgerline.sources.tables import Tables, scan_typed_table as scan_tables, write_and_read
 
 
 def _with_year(df: DataFrame) -> DataFrame:
@@ -208,7 +200,7 @@ def stock_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_admission(t: Tables, run: str) -> DataFrame:
     """Admit the line change log and write the verdicts, the accepted log, the rejected changes with code and
     message, and the closing article stock; return the verdicts read back."""
-    verdicts = _write(admission.admit_line_changes(t.articles, t.line_changes), f"{run}/verdicts")
+    verdicts = write_and_read(admission.admit_line_changes(t.articles, t.line_changes), f"{run}/verdicts")
     # One join of the log with its verdicts feeds both change tables: status=accepted and status=rejected.
     log = changes.dedupe_changes(t.line_changes)
     judged = log.join(verdicts.select("seq", "error_code", "error_message"), "seq").withColumn(
@@ -269,7 +261,7 @@ def run_invoice_merge(t: Tables, run: str) -> DataFrame:
     """Judge and merge the invoice change log; write rejects and the merged table (partitioned by year)."""
     merged, rejected = merge.apply_invoice_changes(t.invoices, t.invoice_changes, t.customers, t.invoice_lines)
     rejected.write.mode("errorifexists").parquet(f"{run}/rejected_changes")
-    return _write(_with_year(merged), f"{run}/invoices", "invoice_year").select(*S.INVOICES.fieldNames())
+    return write_and_read(_with_year(merged), f"{run}/invoices", "invoice_year").select(*S.INVOICES.fieldNames())
 
 
 def apply_invoice_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,7 +272,7 @@ def run_line_merge(t: Tables, run: str) -> DataFrame:
     """Admit the line change log, merge the accepted changes, write the lines and the matching stock."""
     verdicts = run_admission(t, f"{run}/admission")
     merged = merge.merge_line_changes(t.invoice_lines, t.line_changes, verdicts)
-    return _write(merged, f"{run}/invoice_lines")
+    return write_and_read(merged, f"{run}/invoice_lines")
 
 
 def merge_line_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,7 +295,7 @@ def load_insert_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     run = new_run_dir(spark, "load_insert_dumps")
     verdicts, accepted = dumps.load_dumps(t.load_script_lines, f"{run}/work")
-    verdicts = _write(verdicts, f"{run}/verdicts")
+    verdicts = write_and_read(verdicts, f"{run}/verdicts")
     verdicts.filter(F.col("status") == "rejected").write.mode("errorifexists").parquet(f"{run}/rejected_lines")
     for table, rows in accepted.items():
         rows.write.mode("errorifexists").parquet(f"{run}/tables/{table}.parquet")

@@ -52,9 +52,10 @@ def last_change_per_key(changes: DataFrame, keys: list[str], image_cols: list[st
 
 def replay_last_changes(base: DataFrame, last: DataFrame, keys: list[str]) -> DataFrame:
     """Apply the last change of each key to a table: the key's stored rows go, and the change's image replaces
-    them unless it is a delete. Stored rows are de-duplicated first (exact repeats collapse)."""
+    them unless it is a delete. Stored rows are de-duplicated first (exact repeats collapse). One shuffle by key
+    serves both that and the join."""
     columns = base.columns
-    kept = base.distinct().join(last.select(*keys), keys, "left_anti")
+    kept = base.repartition(*keys).distinct().join(last.select(*keys), keys, "left_anti")
     images = last.filter(F.col("op") != F.lit(DELETE)).select(*columns)
     return append_rows(kept, images)
 

@@ -27,11 +27,13 @@ def key_text(keys) -> F.Column:
 def primary_key_violations(df: DataFrame, table_name: str, keys) -> DataFrame:
     """Keys held by two or more rows, and one row for all NULL keys, with how many distinct rows share them.
 
-    Exact repeats are first counted per whole row, then per key: two hash aggregates, both with a map-side
-    partial step, and no join.
+    Exact repeats are first counted per key and row, then per key. Of each row only its key and a 96-bit hash are
+    shuffled; NULLs are hashed as such, since Spark's hashes skip them.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
-    per_key = per_row.groupBy(key_text(keys).alias("key_text")).agg(
+    marked = [c for name in df.columns for c in (F.col(name), F.col(name).isNull())]
+    per_row = df.groupBy(key_text(keys).alias("key_text"), F.xxhash64(*marked).alias("h1"), F.hash(*marked).alias("h2")).agg(
+        F.count(F.lit(1)).alias("copies"))
+    per_key = per_row.groupBy("key_text").agg(
         F.sum("copies").alias("occurrences"), F.count(F.lit(1)).alias("distinct_rows")
     )
     return per_key.filter((F.col("occurrences") >= 2) | F.col("key_text").isNull()).select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.money import MONEY, net_amount, net_from_partials
 from ledgerline.plans.reports import customer_geography, header_totals, lines_per_invoice
-from ledgerline.sources.tables import Tables
+from ledgerline.sources.tables import Tables, write_and_read
 
 
 def enriched_invoice_lines(t: Tables) -> DataFrame:
@@ -51,13 +51,8 @@ left join provinces p on p.province_id = t.province_id
 def write_enriched_invoice_lines(t: Tables, path: str) -> DataFrame:
     """Write the fact partitioned by invoice year (NULL dates in their own partition) and read it back."""
     fact = enriched_invoice_lines(t)
-    (
-        fact.withColumn("invoice_year", F.year("invoice_date"))
-        .write.mode("errorifexists")
-        .partitionBy("invoice_year")
-        .parquet(path)
-    )
-    return t.spark.read.parquet(path).select(*fact.columns)
+    by_year = fact.withColumn("invoice_year", F.year("invoice_date"))
+    return write_and_read(by_year, path, "invoice_year").select(*fact.columns)
 
 
 def invoice_net_totals(t: Tables) -> DataFrame:

@@ -17,6 +17,7 @@ from ledgerline import schema as S
 from ledgerline.operators.changes import append_rows
 from ledgerline.operators.integrity import rule_passes
 from ledgerline.sources.dumps import load_dumps
+from ledgerline.sources.tables import write_and_read
 
 SUMMARY_COLUMNS = ["table_name", "rows_in", "rows_published", "rows_quarantined"]
 
@@ -25,11 +26,14 @@ def judge_table(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> Dat
     """Distinct rows of ``table`` with ``copies`` and ``broken`` (array of broken rule names, empty if clean)."""
     columns = S.SCHEMAS[table].fieldNames()
     keys = list(S.PRIMARY_KEYS[table])
-    rows = df.select(*columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
-    rows = rows.withColumn("_holders", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
+    # One shuffle by key serves the row count and the window. Rows without a key are spread by their content.
+    apart = F.when(null_key, F.xxhash64(*columns)).otherwise(F.lit(0))
+    rows = df.select(*columns, apart.alias("_apart")).repartition(*keys, "_apart")
+    rows = rows.groupBy(*columns, "_apart").agg(F.count(F.lit(1)).alias("copies"))
+    rows = rows.withColumn("_holders", F.count(F.lit(1)).over(Window.partitionBy(*keys, "_apart")))
     checks = [
         F.when(null_key, F.lit("null_key")),
         F.when(~null_key & (F.col("_holders") >= 2), F.lit("duplicate_key")),
@@ -51,31 +55,26 @@ def judge_table(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> Dat
 def publish_tables(spark: SparkSession, frames: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Judge and write the six tables under ``out_dir``; return one summary row per table.
 
-    Writes ``published/<table>`` (invoices partitioned by invoice year) and ``quarantine/<table>`` with the
-    broken rule names and the number of stored copies of each quarantined row.
+    Each table is written once, to ``judged/<table>``, partitioned by ``clean`` (invoices by invoice year
+    too): rows with ``clean=true`` are the
+    published table, the others are quarantined with the names of their broken rules. Both carry the number of stored
+    copies.
     """
     published: dict[str, DataFrame] = {}
     summaries = []
     for table in S.MODEL_TABLES:
-        judged_path = f"{out_dir}/judged/{table}"
-        judge_table(frames[table], table, published).write.mode("errorifexists").parquet(judged_path)
-        judged = spark.read.parquet(judged_path)
-        clean = judged.filter(F.size("broken") == 0).select(*S.SCHEMAS[table].fieldNames())
-        path = f"{out_dir}/published/{table}"
+        judged = judge_table(frames[table], table, published).withColumn("clean", F.size("broken") == 0)
+        folders = ["clean"]
         if table == "invoices":
-            clean.withColumn("invoice_year", F.year("invoice_date")).write.mode("errorifexists").partitionBy(
-                "invoice_year"
-            ).parquet(path)
-            published[table] = spark.read.parquet(path).select(*S.SCHEMAS[table].fieldNames())
-        else:
-            clean.write.mode("errorifexists").parquet(path)
-            published[table] = spark.read.parquet(path)
-        judged.filter(F.size("broken") > 0).write.mode("errorifexists").parquet(f"{out_dir}/quarantine/{table}")
+            judged = judged.withColumn("invoice_year", F.year("invoice_date"))
+            folders.append("invoice_year")
+        judged = write_and_read(judged, f"{out_dir}/judged/{table}", *folders)
+        published[table] = judged.filter("clean").select(*S.SCHEMAS[table].fieldNames())
         summaries.append(
             judged.agg(
                 F.sum("copies").alias("rows_in"),
-                F.count_if(F.size("broken") == 0).alias("rows_published"),
-                F.sum(F.when(F.size("broken") > 0, F.col("copies")).otherwise(0)).alias("rows_quarantined"),
+                F.count_if("clean").alias("rows_published"),
+                F.sum(F.when(~F.col("clean"), F.col("copies")).otherwise(0)).alias("rows_quarantined"),
             ).select(F.lit(table).alias("table_name"), "*")
         )
     summary = summaries[0]
@@ -89,14 +88,6 @@ def load_and_publish(spark: SparkSession, stored: dict[str, DataFrame], script_l
                      out_dir: str) -> DataFrame:
     """Load the insert dumps on top of the stored tables, then validate and publish the combined tables."""
     verdicts, accepted = load_dumps(script_lines, f"{out_dir}/work")
-    verdicts.write.mode("errorifexists").parquet(f"{out_dir}/dump_verdicts")
-    loaded = {}
-    for table in S.MODEL_TABLES:
-        path = f"{out_dir}/loaded/{table}"
-        accepted[table].write.mode("errorifexists").parquet(path)
-        loaded[table] = spark.read.parquet(path)
-    spark.read.parquet(f"{out_dir}/dump_verdicts").filter(F.col("status") == "rejected").write.mode(
-        "errorifexists"
-    ).parquet(f"{out_dir}/dump_rejects")
-    combined = {t: append_rows(stored[t].select(*S.SCHEMAS[t].fieldNames()), loaded[t]) for t in S.MODEL_TABLES}
+    write_and_read(verdicts, f"{out_dir}/dump_verdicts", "status")
+    combined = {t: append_rows(stored[t].select(*S.SCHEMAS[t].fieldNames()), accepted[t]) for t in S.MODEL_TABLES}
     return publish_tables(spark, combined, out_dir)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline import schema as S
-from ledgerline.operators.layout import spread
+from ledgerline.sources.tables import write_and_read
 
 # Declared column limits: ("text", max characters), ("int", max digits), ("id", None), ("price", None), ("date", None).
 COLUMN_LIMITS = {
@@ -65,12 +65,13 @@ _WS = r"[\s ]"
 STATEMENT = (
     r"(?is)^insert\s+into\s+([A-Za-z_][A-Za-z0-9_]*)\s*\(([^()]*)\)\s*values\s*\((.*)\)\s*;$"
 )
-_TO_DATE = r"to_date\s*\(\s*'[^']*'\s*,\s*'[^']*'\s*\)"
-_QUOTED = r"'(?:[^']|'')*'"
+_TO_DATE = r"to_date\s*\(\s*'[^']*+'\s*,\s*'[^']*+'\s*\)"
+# Possessive repeats: a long text is matched without a stack frame for each character.
+_QUOTED = r"'[^']*+(?:''[^']*+)*+'"
 _NUMBER = r"[-+]?(?:\d+(?:\.\d*)?|\.\d+)"
 _ANY_TOKEN = rf"(?:{_TO_DATE}|{_QUOTED}|null|{_NUMBER})"
 TOKEN = rf"(?i){_ANY_TOKEN}"
-VALUE_LIST = rf"(?is)^\s*{_ANY_TOKEN}(?:\s*,\s*{_ANY_TOKEN})*\s*$"
+VALUE_LIST = rf"(?is)^\s*{_ANY_TOKEN}(?:\s*,\s*{_ANY_TOKEN})*+\s*$"
 _NUMERIC_TEXT = r"^\s*[-+]?(?:\d+(?:\.\d*)?|\.\d+)\s*$"
 
 
@@ -205,18 +206,18 @@ def convert_table(parsed: DataFrame, table: str) -> DataFrame:
 
 
 def reject_repeated_keys(rows: DataFrame, table: str) -> DataFrame:
-    """Reject a statement whose key repeats that of an earlier accepted statement (by script, line_number)."""
+    """Reject a statement whose key repeats that of an earlier accepted statement (by script, line_number).
+
+    Only rows that can clash are ranked together; rejected ones and those without a key are spread by their position.
+    """
     keys = list(S.PRIMARY_KEYS[table])
-    ok = F.col("reason").isNull()
-    order = Window.partitionBy(ok, *keys).orderBy("script", "line_number")
-    first = F.row_number().over(order) == 1
-    has_key = F.lit(True)
+    ranked = F.col("reason").isNull()
     for k in keys:
-        has_key = has_key & F.col(k).isNotNull()
+        ranked = ranked & F.col(k).isNotNull()
+    apart = F.when(~ranked, F.struct("script", "line_number"))
+    first = F.row_number().over(Window.partitionBy(*keys, apart).orderBy("script", "line_number")) == 1
     return rows.withColumn(
-        "reason",
-        F.when(ok & has_key & ~first, F.lit("key already loaded")).otherwise(F.col("reason")),
-    )
+        "reason", F.when(ranked & ~first, F.lit("key already loaded")).otherwise(F.col("reason")))
 
 
 def load_dumps(lines: DataFrame, work_dir: str | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
@@ -225,10 +226,11 @@ def load_dumps(lines: DataFrame, work_dir: str | None = None) -> tuple[DataFrame
     With ``work_dir`` the parsed statements, and then each table's converted rows, are written there once and
     read back, so neither the parse nor a conversion runs twice (verdicts and accepted rows share them).
     """
-    parsed = parse_statements(spread(lines))
+    # Dumps may come in a few large splits; parsing is CPU work, so lines are dealt to all tasks first.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parsed = parse_statements(lines.repartition(tasks, "script", "line_number"))
     if work_dir is not None:
-        parsed.write.mode("errorifexists").parquet(f"{work_dir}/parsed")
-        parsed = lines.sparkSession.read.parquet(f"{work_dir}/parsed")
+        parsed = write_and_read(parsed, f"{work_dir}/parsed")
     verdict_parts = [
         parsed.filter(F.col("parse_error").isNotNull()).select(
             "script", "line_number", "table_name", F.col("parse_error").alias("reason")
@@ -238,8 +240,7 @@ def load_dumps(lines: DataFrame, work_dir: str | None = None) -> tuple[DataFrame
     for table in S.MODEL_TABLES:
         rows = reject_repeated_keys(convert_table(parsed, table), table)
         if work_dir is not None:
-            rows.write.mode("errorifexists").parquet(f"{work_dir}/converted/{table}")
-            rows = lines.sparkSession.read.parquet(f"{work_dir}/converted/{table}")
+            rows = write_and_read(rows, f"{work_dir}/converted/{table}")
         verdict_parts.append(rows.select("script", "line_number", "table_name", "reason"))
         accepted[table] = rows.filter(F.col("reason").isNull()).select(*S.SCHEMAS[table].fieldNames())
     verdicts = verdict_parts[0]

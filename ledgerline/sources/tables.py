@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,8 +31,17 @@ def _same_type(stored: T.DataType, declared: T.DataType) -> bool:
 
 
 def check_stored_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
-    """Raise ``TypeError`` when a declared column is missing or stored with another type."""
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    """Raise ``TypeError`` when a declared column is missing or stored with another type in any file of the table.
+
+    Spark reads all footers in tasks and merges their schemas, which fails if two files differ in a column's type.
+    """
+    try:
+        merged = spark.read.option("mergeSchema", True).parquet(path)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise TypeError(f"{path} has files that store a column with different types") from error
+    stored = {f.name: f.dataType for f in merged.schema.fields}
     problems = []
     for field in declared.fields:
         if field.name not in stored:
@@ -49,6 +59,13 @@ def nullable(dtype: T.DataType) -> T.DataType:
     return dtype
 
 
+def write_and_read(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write a new table and read it back under the same schema, which also holds when it has no rows."""
+    writer = df.write.mode("errorifexists")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+    return df.sparkSession.read.schema(nullable(df.schema)).parquet(path).select(*df.columns)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, check: bool = True) -> DataFrame:
     """Read one table under its declared schema."""
     declared = S.SCHEMAS[name]

@@ -45,11 +45,3 @@ def duck():
         return con
 
     return connect
-
-
-def rows_of(df):
-    return sorted(repr(tuple(tuple(v) if isinstance(v, list) else v for v in r)) for r in df.collect())
-
-
-def sql_rows(con, sql):
-    return sorted(repr(tuple(tuple(v) if isinstance(v, list) else v for v in r)) for r in con.execute(sql).fetchall())

@@ -15,7 +15,7 @@ def _articles(spark, rows):
 
 def _verdicts(spark, articles, changes, partitions=None, chunks=256):
     out = admission.admit_line_changes(_articles(spark, articles), frame(spark, "line_changes", changes), partitions,
-                                       chunks, split_above=None)
+                                       chunks)
     return sorted((r.seq, r.op, r.article_id, r.error_code, r.stock_after) for r in out.collect())
 
 

@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+from helpers import frame
 from ledgerline.sources.dumps import load_dumps
 
 # Made-up dump lines for the tests, with the awkward cases a dump can hold.
@@ -71,3 +72,12 @@ def test_rerun_gives_the_same_rows(spark):
     first = sorted(map(tuple, load_dumps(lines)[0].collect()))
     second = sorted(map(tuple, load_dumps(lines)[0].collect()))
     assert first == second
+
+
+def test_very_long_texts_are_judged(spark):
+    rows = [("s.sql", 1, "insert into provinces (province_id, province_name) values ('01', '" + "a''b" * 250_000 + "');"),
+            ("s.sql", 2, "insert into provinces (province_id, province_name) values ('02', '" + "x" * 1_000_000 + ");"),
+            ("s.sql", 3, "insert into provinces (province_id, province_name) values ('03', 'ok');")]
+    verdicts, accepted = load_dumps(frame(spark, "load_script_lines", rows))
+    assert sorted((r.line_number, r.status) for r in verdicts.collect()) == [(1, "rejected"), (2, "rejected"), (3, "accepted")]
+    assert accepted["provinces"].count() == 1

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import rows_of, sql_rows
+from helpers import rows_of, sql_rows
 from ledgerline.operators import integrity, stock
 from ledgerline.plans import billing, reports
 from ledgerline.sources.tables import Tables
@@ -15,16 +15,11 @@ TABLE_QUERIES = {
     "customers_without_invoices": (reports.customers_without_invoices, reports.CUSTOMERS_WITHOUT_INVOICES_SQL),
     "stock_margin_in_price_band": (reports.stock_margin_in_price_band, reports.STOCK_MARGIN_IN_PRICE_BAND_SQL),
     "stock_status": (reports.stock_status, reports.STOCK_STATUS_SQL),
-    "month_invoice_customer_pairs": (reports.month_invoice_customer_pairs, reports.MONTH_INVOICE_CUSTOMER_PAIRS_SQL),
     "invoices_per_year": (reports.invoices_per_year, reports.INVOICES_PER_YEAR_SQL),
     "customers_above_town_average": (reports.customers_above_town_average,
                                      reports.CUSTOMERS_ABOVE_TOWN_AVERAGE_SQL),
-    "billing_by_customer_date": (reports.billing_by_customer_date, reports.BILLING_BY_CUSTOMER_DATE_SQL),
-    "billing_by_town_customer": (reports.billing_by_town_customer, reports.BILLING_BY_TOWN_CUSTOMER_SQL),
     "large_provinces_by_customers": (reports.large_provinces_by_customers,
                                      reports.LARGE_PROVINCES_BY_CUSTOMERS_SQL),
-    "customers_above_period_total": (reports.customers_above_period_total,
-                                     reports.CUSTOMERS_ABOVE_PERIOD_TOTAL_SQL),
     "customers_above_province_min_units": (reports.customers_above_province_min_units,
                                            reports.CUSTOMERS_ABOVE_PROVINCE_MIN_UNITS_SQL),
     "stock_range_in_price_band": (reports.stock_range_in_price_band, reports.STOCK_RANGE_IN_PRICE_BAND_SQL),

@@ -11,15 +11,15 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-REPORTS = [name for name in dir(reports) if not name.startswith("_") and name.upper() + "_SQL" in dir(reports)]
+REPORTS = [name for name in dir(reports) if name.upper() + "_SQL" in dir(reports)] + [
+    "billing_by_customer_date", "billing_by_town_customer", "customers_above_period_total"]
 
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_run_without_python(spark, tables_dirs, name):
     plan = _plan(getattr(reports, name)(Tables(spark, tables_dirs[0])))
     assert "Python" not in plan and "ArrowEval" not in plan
-    if name != "month_invoice_customer_pairs":
-        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 def test_month_filter_and_prefix_reach_the_scan(spark, tables_dirs):
@@ -37,7 +37,8 @@ def test_scans_read_only_the_needed_columns(spark, tables_dirs):
 
 def test_lines_are_reduced_per_invoice_before_the_header_join(spark, tables_dirs):
     plan = _plan(billing.invoice_net_totals(Tables(spark, tables_dirs[0])))
-    assert plan.index("HashAggregate") < plan.rindex("Join") or "partial_sum" in plan
+    below_join = plan[plan.index("Join"):]
+    assert "partial_sum" in below_join and "invoice_lines" in below_join[below_join.index("partial_sum"):]
 
 
 def test_only_the_admission_fold_leaves_the_jvm(spark, tables_dirs):
