@@ -1,86 +1,58 @@
-"""Exactly-once micro-batch output for ``foreachBatch`` sinks, on plain Parquet folders.
+"""Exactly-once output for ``foreachBatch`` sinks, on plain Parquet folders and a log of commits.
 
-Structured Streaming replays a micro-batch after a failure with the same ``batch_id``. Each batch therefore
-writes into ``<table>/batch-<n>/attempt-<uuid>``; a complete attempt has Spark's ``_SUCCESS`` marker, a batch
-already holding a complete attempt is not written again, and readers take one complete attempt per batch. No
-file is ever deleted or overwritten, so a crash at any point leaves either nothing visible or a whole batch.
+A micro-batch writes each of its tables to ``<out>/<table>/<attempt>`` under a fresh attempt name and then adds one
+entry to the commit log. Readers see only attempts that the log names, and a replayed micro-batch finds itself in the
+log and does nothing, so a crash at any point leaves either nothing visible or a whole batch. Nothing is deleted or
+overwritten. An entry is an empty folder whose name holds its few numbers: making it is atomic, and one listing reads
+the whole log without opening a file.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _fs(spark: SparkSession, path: str):
+@dataclass(frozen=True, order=True)
+class Commit:
+    """The ``number``-th commit: its micro-batch (or the last one before it), attempt name and marks of the job's own."""
+
+    number: int
+    batch_id: int
+    attempt: str
+    marks: tuple[int, ...] = ()
+
+
+def new_attempt() -> str:
+    return uuid.uuid4().hex
+
+
+def _folder(spark: SparkSession, path: str):
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
-def _complete_attempt(spark: SparkSession, fs, batch) -> str | None:
-    """The smallest complete attempt of one batch folder (for determinism), or None."""
-    attempts = sorted(
-        a.getPath().toString()
-        for a in fs.listStatus(batch)
-        if a.getPath().getName().startswith("attempt-")
-        and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
-    )
-    return attempts[0] if attempts else None
-
-
-def complete_attempts(spark: SparkSession, table: str) -> dict[int, str]:
-    """batch_id -> the path of one complete attempt."""
-    fs, root = _fs(spark, table)
-    if not fs.exists(root):
-        return {}
-    found: dict[int, str] = {}
-    for batch in fs.listStatus(root):
-        name = batch.getPath().getName()
-        if not name.startswith("batch-"):
-            continue
-        attempt = _complete_attempt(spark, fs, batch.getPath())
-        if attempt:
-            found[int(name.split("-", 1)[1])] = attempt
-    return found
-
-
-def batch_attempt(spark: SparkSession, table: str, batch_id: int) -> str | None:
-    """The complete attempt of one batch, looking only into that batch's folder."""
-    fs, batch = _fs(spark, f"{table}/batch-{batch_id}")
-    return _complete_attempt(spark, fs, batch) if fs.exists(batch) else None
-
-
-def is_committed(spark: SparkSession, table: str, batch_id: int) -> bool:
-    return batch_attempt(spark, table, batch_id) is not None
-
-
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows, unless a complete attempt for ``batch_id`` already exists."""
-    if is_committed(df.sparkSession, table, batch_id):
-        return
-    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(
-        f"{table}/batch-{batch_id}/attempt-{uuid.uuid4().hex}"
-    )
-
-
-def read_batches(spark: SparkSession, table: str, schema) -> DataFrame:
-    """All committed batches of ``table`` with a ``batch_id`` column; empty with ``schema`` when none."""
-    attempts = complete_attempts(spark, table)
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    if not attempts:
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(*[attempts[b] for b in sorted(attempts)]).select(
-        *full.fieldNames()
-    )
-
-
-def read_batch(spark: SparkSession, table: str, schema, batch_id: int) -> DataFrame:
-    """One committed batch of ``table`` with its ``batch_id`` column; empty with ``schema`` when not committed."""
-    attempt = batch_attempt(spark, table, batch_id)
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    if attempt is None:
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(attempt).select(*full.fieldNames())
+def commits(spark: SparkSession, out: str) -> list[Commit]:
+    """The commit log of ``out``, oldest first."""
+    fs, log = _folder(spark, f"{out}/commits")
+    if not fs.exists(log):
+        return []
+    fields = [entry.getPath().getName().split("_") for entry in fs.listStatus(log)]
+    return sorted(Commit(int(f[0]), int(f[1]), f[2], tuple(map(int, f[3:]))) for f in fields)
+
+
+def commit(spark: SparkSession, out: str, after: list[Commit], batch_id: int, attempt: str, *marks: int) -> None:
+    """Make an attempt visible, as the commit that follows ``after``."""
+    number = after[-1].number + 1 if after else 0
+    fs, entry = _folder(spark, f"{out}/commits/" + "_".join(map(str, (f"{number:012d}", batch_id, attempt, *marks))))
+    fs.mkdirs(entry)
+
+
+def read_attempts(spark: SparkSession, table: str, log: list[Commit], schema: T.StructType) -> DataFrame:
+    """The rows that the given commits wrote to ``table``."""
+    if not log:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(f"{table}/{c.attempt}" for c in log))

@@ -32,12 +32,12 @@ from ledgerline.operators.changes import (
     LINE_KEYS,
     default_invoice_date,
     flatten_line_changes,
-    last_change_per_key,
-    replay_last_changes,
 )
 from ledgerline.functions.folds import arrival_order_admission
 from ledgerline.operators.stock import change_article, stock_delta
+from ledgerline.sources.tables import nullable, write_and_read
 from ledgerline.streaming import batches
+from ledgerline.streaming.current import apply_to_current, read_current
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -82,22 +82,16 @@ def start_validate_invoices(stream: DataFrame, customers: DataFrame, out: str, c
 
 # --- order-free stock balance ------------------------------------------------------------------------------------
 
-BALANCE_SCHEMA = T.StructType(
-    [
-        T.StructField("article_id", T.StringType()),
-        T.StructField("moved", T.LongType()),
-        T.StructField("null_moves", T.LongType()),
-    ]
-)
+BALANCE_SCHEMA = T.StructType([T.StructField("article_id", T.StringType()), T.StructField("stock", T.LongType())])
 
 
 def start_stock_balance(stream: DataFrame, articles: DataFrame, out: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Keep summed stock moves per known article; each micro-batch upserts the articles it changed.
+    """Keep a stock table with every article's balance; each micro-batch updates the articles that it changed.
 
     The moves of an accepted log are order-free, so a streaming aggregation (partial aggregation before the
-    shuffle, state per article in the checkpoint) gives each changed article's running total; the batch writes
-    those totals, and the latest total per article is its balance.
+    shuffle, state per article in the checkpoint) gives each changed article's running total. The batch puts opening
+    stock plus total in place of the article's row and writes the table anew: one row for each article.
     """
     known = articles.select("article_id")
     moves = stream.dropDuplicates(["seq"]).select(change_article().alias("article_id"), stock_delta().alias("delta"))
@@ -106,7 +100,20 @@ def start_stock_balance(stream: DataFrame, articles: DataFrame, out: str, checkp
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batches.write_batch(batch, out, batch_id)
+        spark = batch.sparkSession
+        log = batches.commits(spark, out)
+        attempt = batches.new_attempt()
+        # Written out first, as the state of a batch is only kept if all its partitions are read.
+        batch = write_and_read(batch, f"{out}/totals/{attempt}")
+        if log and log[-1].batch_id >= batch_id:
+            return
+        balance = F.when(F.col("null_moves") == 0, F.col("opening") + F.coalesce(F.col("moved"), F.lit(0)))
+        table = stock_balances(spark, articles, out).join(
+            articles.select("article_id", F.col("stock").cast("long").alias("opening")), "article_id"
+        ).join(batch, "article_id", "left")
+        table.select("article_id", F.when(F.col("null_moves").isNull(), F.col("stock")).otherwise(balance).alias("stock")
+                     ).write.parquet(f"{out}/stock/{attempt}")
+        batches.commit(spark, out, log, batch_id, attempt)
 
     return (
         totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -115,50 +122,48 @@ def start_stock_balance(stream: DataFrame, articles: DataFrame, out: str, checkp
 
 
 def stock_balances(spark: SparkSession, articles: DataFrame, out: str) -> DataFrame:
-    """Current balance of every article: opening stock plus the latest running total of its moves."""
-    totals = batches.read_batches(spark, out, BALANCE_SCHEMA).groupBy("article_id").agg(
-        F.max_by(F.struct("moved", "null_moves"), "batch_id").alias("t")
-    )
-    joined = articles.select("article_id", "stock").join(totals, "article_id", "left")
-    stock = F.when(F.coalesce(F.col("t.null_moves"), F.lit(0)) > 0, F.lit(None)).otherwise(
-        F.col("stock").cast("long") + F.coalesce(F.col("t.moved"), F.lit(0))
-    )
-    return joined.select("article_id", stock.cast("bigint").alias("stock"))
+    """The stock table as it stands; the opening stock before the first micro-batch."""
+    log = batches.commits(spark, out)
+    if not log:
+        return articles.select("article_id", F.col("stock").cast("long").alias("stock"))
+    return batches.read_attempts(spark, f"{out}/stock", log[-1:], BALANCE_SCHEMA)
 
 
 # --- invoice header merge ----------------------------------------------------------------------------------------
 
-INVOICE_LOG_SCHEMA = T.StructType(
-    [T.StructField("seq", T.LongType()), T.StructField("op", T.StringType()),
-     T.StructField("invoice_id", T.LongType())]
-    + [S.INVOICE_CHANGES[c] for c in INVOICE_IMAGE_COLUMNS]
-)
 INVOICE_REJECT_SCHEMA = T.StructType(
     [T.StructField("seq", T.LongType()), T.StructField("op", T.StringType()), T.StructField("invoice_id", T.LongType()),
      T.StructField("error_code", T.IntegerType()), T.StructField("error_message", T.StringType())]
 )
 
 
-def start_apply_invoice_changes(stream: DataFrame, customers: DataFrame, invoice_lines: DataFrame, out: str,
-                                checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Judge header changes as they arrive; each batch appends its rejects and upserts its accepted changes.
+def start_apply_invoice_changes(stream: DataFrame, invoices: DataFrame, customers: DataFrame, invoice_lines: DataFrame,
+                                out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Judge header changes as they arrive; each batch appends its rejects and merges the rest into the invoices table.
 
     A header verdict depends only on the stored customers and lines, never on other changes, so it is final on
-    arrival. The merged table is the stored invoices with, per invoice, the accepted change of largest seq seen
-    so far applied (``invoices_after_stream``): a late change with a smaller seq never overrides a newer one.
+    arrival. The merged table (``invoices_after_stream``) holds, per invoice, the accepted change of largest seq seen
+    so far: a late change with a smaller seq never overrides a newer one. Of the lines, a batch reads only the id
+    range of its deletes.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        judged = merge.judge_invoice_changes(batch.dropDuplicates(["seq"]), customers, invoice_lines)
-        judged = judged.withColumn("invoice_date", default_invoice_date())
-        batches.write_batch(
-            judged.filter(F.col("error_code").isNotNull()).select(*INVOICE_REJECT_SCHEMA.fieldNames()),
-            f"{out}/rejected", batch_id,
-        )
-        batches.write_batch(
-            judged.filter(F.col("error_code").isNull()).select(*INVOICE_LOG_SCHEMA.fieldNames()),
-            f"{out}/accepted", batch_id,
-        )
+        spark = batch.sparkSession
+        log = batches.commits(spark, out)
+        attempt = batches.new_attempt()
+        arrived = write_and_read(batch, f"{out}/arrived/{attempt}")
+        if log and log[-1].batch_id >= batch_id:
+            return
+        lo, hi = arrived.filter(F.col("op") == DELETE).agg(F.min("invoice_id"), F.max("invoice_id")).first()
+        in_reach = invoice_lines.filter(F.col("invoice_id").between(lo, hi)) if lo is not None else invoice_lines.limit(0)
+        judged = merge.judge_invoice_changes(arrived, customers, in_reach).withColumn("invoice_date", default_invoice_date())
+        judged = write_and_read(judged, f"{out}/judged/{attempt}")
+        accepted = judged.filter(F.col("error_code").isNull())
+        last = accepted.groupBy("invoice_id").agg(
+            F.max_by(F.struct("seq", "op", *INVOICE_IMAGE_COLUMNS), "seq").alias("last")).select("invoice_id", "last.*")
+        apply_to_current(invoices.select(*S.INVOICES.fieldNames()), last, ["invoice_id"], f"{out}/invoices",
+                         log[-1].attempt if log else None, attempt)
+        batches.commit(spark, out, log, batch_id, attempt)
 
     return (
         stream.dropDuplicates(["seq"]).writeStream.option("checkpointLocation", checkpoint)
@@ -166,127 +171,105 @@ def start_apply_invoice_changes(stream: DataFrame, customers: DataFrame, invoice
     )
 
 
+def rejected_invoice_changes(spark: SparkSession, out: str) -> DataFrame:
+    """Every header change rejected so far, with code and message."""
+    judged = batches.read_attempts(spark, f"{out}/judged", batches.commits(spark, out), INVOICE_REJECT_SCHEMA)
+    return judged.filter(F.col("error_code").isNotNull())
+
+
 def invoices_after_stream(spark: SparkSession, invoices: DataFrame, out: str) -> DataFrame:
     """The invoices table as merged so far by ``start_apply_invoice_changes``."""
-    accepted = batches.read_batches(spark, f"{out}/accepted", INVOICE_LOG_SCHEMA).dropDuplicates(["seq"])
-    last = last_change_per_key(accepted, ["invoice_id"], INVOICE_IMAGE_COLUMNS)
-    return replay_last_changes(invoices.select(*S.INVOICES.fieldNames()), last, ["invoice_id"])
+    log = batches.commits(spark, out)
+    return read_current(spark, f"{out}/invoices", log[-1].attempt, S.INVOICES) if log else invoices
 
 
 # --- ordered admission, exact --------------------------------------------------------------------------------------
 
-RECEIVED_SCHEMA = S.LINE_CHANGES
-VERDICT_SCHEMA = admission.VERDICTS
 STOCK_SCHEMA = T.StructType(
     [T.StructField("article_id", T.StringType()), T.StructField("stock", T.IntegerType()),
-     T.StructField("stock_before", T.IntegerType())]
-)
-PROGRESS_SCHEMA = T.StructType(
-    [T.StructField("sealed_upto", T.TimestampType()), T.StructField("max_seen", T.TimestampType())]
-)
-ACCEPTED_LINE_SCHEMA = T.StructType(
-    [T.StructField("seq", T.LongType()), T.StructField("op", T.StringType())]
-    + [S.LINE_CHANGES[k] for k in LINE_KEYS]
-    + [S.LINE_IMAGE[c] for c in LINE_IMAGE_COLUMNS]
+     T.StructField("stock_before", T.IntegerType()), T.StructField("seal", T.LongType())]
 )
 
 
-def _progress(spark: SparkSession, out: str):
-    rows = batches.read_batches(spark, f"{out}/progress", PROGRESS_SCHEMA).orderBy(F.desc("batch_id")).limit(1).collect()
-    return (rows[0].sealed_upto, rows[0].max_seen) if rows else (None, None)
+def current_stock(spark: SparkSession, articles: DataFrame, out: str) -> DataFrame:
+    """Each article's stock after the changes sealed so far (opening stock when none)."""
+    last = batches.commits(spark, out)[-1:]
+    return batches.read_attempts(spark, f"{out}/stock", last, STOCK_SCHEMA).select("article_id", "stock") if last else \
+        articles.select("article_id", "stock")
 
 
-def current_stock(spark: SparkSession, articles: DataFrame, out: str, before: int | None = None) -> DataFrame:
-    """Each article's stock after the changes sealed so far, or by the seals of batches before ``before``
-    (opening stock when none)."""
-    sealed = batches.read_batches(spark, f"{out}/stock", STOCK_SCHEMA)
-    if before is not None:
-        sealed = sealed.filter(F.col("batch_id") < before)
-    carried = sealed.groupBy("article_id").agg(
-        F.max_by("stock", "batch_id").alias("carried"), F.lit(True).alias("touched")
-    )
-    joined = articles.select("article_id", "stock").join(carried, "article_id", "left")
-    return joined.select("article_id", F.when(F.col("touched"), F.col("carried")).otherwise(F.col("stock")).alias("stock"))
+def _seal(spark: SparkSession, articles: DataFrame, out: str, arriving: DataFrame | None, batch_id: int | None,
+          lateness: dt.timedelta, invoice_lines: DataFrame | None) -> None:
+    """Take in a micro-batch and admit, in seq order, every open change committed ``lateness`` before the newest one.
 
-
-def seal(spark: SparkSession, articles: DataFrame, out: str, batch_id: int, after, upto, max_seen) -> None:
-    """Admit, in seq order, every received change committed in ``(after, upto]`` (all of them when ``upto`` is
-    None), starting from the stock carried by earlier seals; write verdicts, stock, accepted changes, progress."""
-    if batches.is_committed(spark, f"{out}/progress", batch_id):
+    A seal reads the changes that the last one left open and its stock table, never older ones. The commit holds the
+    time up to which changes are sealed and the newest time seen, in microseconds.
+    """
+    log = batches.commits(spark, out)
+    last = log[-1] if log else None
+    if batch_id is not None and last and last.batch_id >= batch_id:
+        return
+    attempt = batches.new_attempt()
+    empty = spark.createDataFrame([], nullable(S.LINE_CHANGES))
+    arrived = empty if arriving is None else write_and_read(arriving.dropDuplicates(["seq"]), f"{out}/arrived/{attempt}")
+    committed_at = F.unix_micros("changed_at")
+    sealed_upto, newest = last.marks if last else (None, None)
+    seen = [t for t in (newest, arrived.agg(F.max(committed_at)).first()[0]) if t is not None]
+    if not seen:
         return
-    arrived = batches.read_batches(spark, f"{out}/received", RECEIVED_SCHEMA)
-    received = arrived.drop("batch_id")
-    window = F.lit(True)
-    if after is not None:
-        window = window & (F.col("changed_at") > F.lit(after))
-    if upto is not None:
-        window = window & (F.col("changed_at") <= F.lit(upto))
-    due = received.filter(window).dropDuplicates(["seq"])
-    # Only earlier seals count, so a seal retried after a crash starts from the same stock.
-    opening = current_stock(spark, articles, out, before=batch_id)
+    newest = max(seen)
+    upto = max(newest - lateness // dt.timedelta(microseconds=1), sealed_upto if sealed_upto is not None else -(1 << 62))
+
+    on_time = arrived.filter(committed_at > sealed_upto) if last else arrived
+    left_open = batches.read_attempts(spark, f"{out}/open", log[-1:], nullable(S.LINE_CHANGES))
+    pending = left_open.unionByName(on_time).dropDuplicates(["seq"])
+    write_and_read(pending.filter(committed_at > upto), f"{out}/open/{attempt}")
+    due = pending.filter(committed_at <= upto)
+    opening = current_stock(spark, articles, out)
     verdicts = admission.admit_line_changes(opening, due)
-    if after is not None:
-        # Deliveries later than the allowance find their window already sealed: they are not dropped but
-        # rejected as out of order, at the stock their article has now. Only this batch's late rows are checked
-        # against earlier verdicts, and only the verdicts within their seq range are read.
-        arrived_late = (
-            batches.read_batch(spark, f"{out}/received", RECEIVED_SCHEMA, batch_id)
-            .filter(F.col("changed_at") <= F.lit(after)).drop("batch_id").dropDuplicates(["seq"])
-        )
-        lo, hi = arrived_late.agg(F.min("seq"), F.max("seq")).first()
+    if last:
+        # Deliveries later than the allowance find their time sealed: unless they repeat a judged change, they are
+        # rejected as out of order, at the stock that their article has now.
+        late = arrived.filter(committed_at <= sealed_upto)
+        lo, hi = late.agg(F.min("seq"), F.max("seq")).first()
         if lo is not None:
-            judged = batches.read_batches(spark, f"{out}/verdicts", VERDICT_SCHEMA).filter(
-                F.col("seq").between(lo, hi)).select("seq")
-            late = (
-                arrived_late.join(judged, "seq", "left_anti")
-                .select("seq", "op", change_article().alias("article_id"))
+            judged = admitted_verdicts(spark, out).filter(F.col("seq").between(lo, hi)).select("seq")
+            verdicts = verdicts.unionByName(
+                late.join(judged, "seq", "left_anti").select("seq", "op", change_article().alias("article_id"))
                 .join(opening.withColumnRenamed("stock", "stock_after"), "article_id", "left")
-            )
-            verdicts = verdicts.unionByName(late.select(
-                "seq", "op", "article_id", F.lit(S.OUT_OF_ORDER_CODE).alias("error_code"),
-                F.lit(S.OUT_OF_ORDER_MESSAGE).alias("error_message"), "stock_after",
-            ))
-    batches.write_batch(verdicts, f"{out}/verdicts", batch_id)
-    written = batches.read_batch(spark, f"{out}/verdicts", VERDICT_SCHEMA, batch_id)
-    closing = written.filter(F.col("article_id").isNotNull()).groupBy("article_id").agg(
-        F.max_by("stock_after", "seq").alias("stock")
-    ).join(opening.withColumnRenamed("stock", "stock_before"), "article_id")
-    batches.write_batch(closing, f"{out}/stock", batch_id)
-    accepted = written.filter(F.col("error_code").isNull()).select("seq")
-    batches.write_batch(
-        flatten_line_changes(due).join(accepted, "seq", "left_semi").select(*ACCEPTED_LINE_SCHEMA.fieldNames()),
-        f"{out}/accepted", batch_id,
-    )
-    progress = spark.createDataFrame([(upto, max_seen)], PROGRESS_SCHEMA)
-    batches.write_batch(progress, f"{out}/progress", batch_id)
-
-
-def start_ordered_admission(stream: DataFrame, articles: DataFrame, out: str, checkpoint: str,
-                            lateness: dt.timedelta, trigger: dict | None = None) -> StreamingQuery:
+                .select("seq", "op", "article_id", F.lit(S.OUT_OF_ORDER_CODE).alias("error_code"),
+                        F.lit(S.OUT_OF_ORDER_MESSAGE).alias("error_message"), "stock_after"))
+    verdicts = write_and_read(verdicts, f"{out}/verdicts/{attempt}")
+    moved = verdicts.groupBy("article_id").agg(F.max_by(F.struct("stock_after"), "seq").alias("last"))
+    stock = F.when(F.col("last").isNull(), F.col("stock")).otherwise(F.col("last.stock_after"))
+    opening.join(moved, "article_id", "left").select(
+        "article_id", stock.alias("stock"), F.col("stock").alias("stock_before"),
+        F.lit(log[-1].number + 1 if log else 0).cast("long").alias("seal"),
+    ).write.parquet(f"{out}/stock/{attempt}")
+    if invoice_lines is not None:
+        accepted = flatten_line_changes(due).join(verdicts.filter(F.col("error_code").isNull()).select("seq"), "seq", "left_semi")
+        newest_of_key = F.max_by(F.struct("seq", "op", *LINE_IMAGE_COLUMNS), "seq").alias("last")
+        changed = write_and_read(accepted.groupBy(*LINE_KEYS).agg(newest_of_key).select(*LINE_KEYS, "last.*"), f"{out}/accepted/{attempt}")
+        apply_to_current(invoice_lines.select(*S.INVOICE_LINES.fieldNames()), changed, LINE_KEYS, f"{out}/invoice_lines",
+                         last.attempt if last else None, attempt)
+    batches.commit(spark, out, log, batch_id if batch_id is not None else last.batch_id if last else -1, attempt, upto, newest)
+
+
+def start_ordered_admission(stream: DataFrame, articles: DataFrame, out: str, checkpoint: str, lateness: dt.timedelta,
+                            trigger: dict | None = None, invoice_lines: DataFrame | None = None) -> StreamingQuery:
     """Admit line changes in seq order as they arrive, exactly as the batch admission would.
 
-    A change is judged only once no change with a smaller seq can still arrive: every batch stores what it
-    received, then seals the changes committed at least ``lateness`` before the latest commit time seen
-    (``changed_at`` grows with ``seq``, and ``lateness`` bounds how late a delivery can be). Sealed changes go
-    through the batch admission fold, starting from the stock the previous seals left. A delivery later than
-    ``lateness`` finds its window sealed and is rejected as out of order (-20004), never dropped.
-    ``flush_ordered_admission`` seals the rest when the stream is known to be complete.
+    A change is judged only once no change with a smaller seq can still arrive: every micro-batch seals the changes
+    committed at least ``lateness`` before the latest commit time seen (``changed_at`` grows with ``seq``, and
+    ``lateness`` bounds how late a delivery can be) and keeps the others open. Sealed changes go through the batch
+    admission, starting from the stock that the seal before left. A delivery later than ``lateness`` finds its time
+    sealed and is rejected as out of order (-20004), never dropped. ``flush_ordered_admission`` seals the rest when the
+    stream is known to be complete. With ``invoice_lines``, each seal also merges its accepted changes into a current
+    copy of that table (``lines_after_stream``).
     """
 
     def receive(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batches.write_batch(batch.dropDuplicates(["seq"]), f"{out}/received", batch_id)
-        after, max_seen = _progress(spark, out)
-        newest = batches.read_batch(spark, f"{out}/received", RECEIVED_SCHEMA, batch_id).agg(
-            F.max("changed_at")).first()[0]
-        if newest is not None and (max_seen is None or newest > max_seen):
-            max_seen = newest
-        if max_seen is None:
-            return
-        upto = max_seen - lateness
-        if after is not None and upto <= after:
-            upto = after
-        seal(spark, articles, out, batch_id, after, upto, max_seen)
+        _seal(batch.sparkSession, articles, out, batch, batch_id, lateness, invoice_lines)
 
     return (
         stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(receive)
@@ -294,33 +277,28 @@ def start_ordered_admission(stream: DataFrame, articles: DataFrame, out: str, ch
     )
 
 
-def flush_ordered_admission(spark: SparkSession, articles: DataFrame, out: str) -> None:
-    """Seal every received change not sealed yet (use once the change stream is complete)."""
-    done = batches.complete_attempts(spark, f"{out}/progress")
-    after, max_seen = _progress(spark, out)
-    received = batches.complete_attempts(spark, f"{out}/received")
-    final_id = max([*done, *received, -1]) + 1_000_000
-    seal(spark, articles, out, final_id, after, None, max_seen)
+def flush_ordered_admission(spark: SparkSession, articles: DataFrame, out: str, invoice_lines: DataFrame | None = None) -> None:
+    """Seal every change still open (use once the change stream is complete). Flushing again, or going on with the
+    stream after it, repeats no verdict."""
+    _seal(spark, articles, out, None, None, dt.timedelta(0), invoice_lines)
 
 
 def admitted_verdicts(spark: SparkSession, out: str) -> DataFrame:
     """Every verdict written so far by ordered admission."""
-    return batches.read_batches(spark, f"{out}/verdicts", VERDICT_SCHEMA).drop("batch_id")
+    return batches.read_attempts(spark, f"{out}/verdicts", batches.commits(spark, out), admission.VERDICTS)
 
 
 def reorder_alerts(spark: SparkSession, articles: DataFrame, out: str) -> DataFrame:
     """Every reorder alert raised so far by ordered admission: an article whose stock fell under its minimum
-    in a seal, with the stock before and after that seal, the units needed to reach the minimum, and the
-    micro-batch of the seal. Each seal records the stock before and after for the articles it touched."""
-    sealed = batches.read_batches(spark, f"{out}/stock", STOCK_SCHEMA).withColumnRenamed("stock", "stock_after")
-    return admission.reorder_crossings(articles, sealed)
+    in a seal, with the stock before and after that seal, the units needed to reach the minimum, and the seal's number."""
+    sealed = batches.read_attempts(spark, f"{out}/stock", batches.commits(spark, out), STOCK_SCHEMA)
+    return admission.reorder_crossings(articles, sealed.withColumnRenamed("stock", "stock_after"))
 
 
 def lines_after_stream(spark: SparkSession, invoice_lines: DataFrame, out: str) -> DataFrame:
-    """The invoice lines with every change accepted so far by ordered admission merged in."""
-    accepted = batches.read_batches(spark, f"{out}/accepted", ACCEPTED_LINE_SCHEMA).drop("batch_id")
-    last = last_change_per_key(accepted, LINE_KEYS, LINE_IMAGE_COLUMNS)
-    return replay_last_changes(invoice_lines.select(*S.INVOICE_LINES.fieldNames()), last, LINE_KEYS)
+    """The invoice lines with every change merged that ordered admission has accepted so far."""
+    log = batches.commits(spark, out)
+    return read_current(spark, f"{out}/invoice_lines", log[-1].attempt, S.INVOICE_LINES) if log else invoice_lines
 
 
 # --- ordered admission, low latency ------------------------------------------------------------------------------

@@ -101,7 +101,7 @@ def test_invoice_stream_merge_equals_batch(spark, tmp_path):
     for i, part in enumerate((log[:2], log[2:4], log[4:])):
         spark.createDataFrame(part, S.INVOICE_CHANGES).coalesce(1).write.parquet(f"{tmp_path}/source/chunk-{i}")
         stream = spark.readStream.schema(S.INVOICE_CHANGES).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/source/*")
-        SC.start_apply_invoice_changes(stream, customers, lines, out, ckpt).awaitTermination()
+        SC.start_apply_invoice_changes(stream, invoices, customers, lines, out, ckpt).awaitTermination()
     got = sorted(tuple(r) for r in SC.invoices_after_stream(spark, invoices, out).collect())
     batch, _ = merge.apply_invoice_changes(invoices, spark.createDataFrame(log, S.INVOICE_CHANGES), customers, lines)
     assert got == sorted(tuple(r) for r in batch.collect()) == [(20, dt.date(2000, 2, 1), 1, 16, 5)]
@@ -115,20 +115,20 @@ def test_reorder_alerts_follow_the_sealed_stock(spark, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     _feed(spark, rows, str(tmp_path), lambda s: SC.start_ordered_admission(s, arts, out, ckpt, dt.timedelta(hours=5)))
     SC.flush_ordered_admission(spark, arts, out)
-    got = sorted((r.batch_id, r.article_id, r.stock_before, r.stock_after, r.units_needed)
+    got = sorted((r.seal, r.article_id, r.stock_before, r.stock_after, r.units_needed)
                  for r in SC.reorder_alerts(spark, arts, out).collect())
     # A plain loop over the stock each seal left, starting from the opening stock.
     minimum = {a[0]: a[4] for a in arts_rows}
     level = {a[0]: a[3] for a in arts_rows}
-    sealed = spark.read.parquet(f"{out}/stock/*/*").collect()
+    sealed = spark.read.parquet(f"{out}/stock/*").collect()
     expected = []
-    for batch_id in sorted({r.batch_id for r in sealed}):
-        for r in sorted((r for r in sealed if r.batch_id == batch_id), key=lambda r: r.article_id):
+    for seal in sorted({r.seal for r in sealed}):
+        for r in sorted((r for r in sealed if r.seal == seal), key=lambda r: r.article_id):
             prev, level[r.article_id] = level[r.article_id], r.stock
             under = r.stock is not None and r.stock < minimum[r.article_id]
             was_under = prev is not None and prev < minimum[r.article_id]
             if under and not was_under:
-                expected.append((batch_id, r.article_id, prev, r.stock, minimum[r.article_id] - r.stock))
+                expected.append((seal, r.article_id, prev, r.stock, minimum[r.article_id] - r.stock))
     assert got == sorted(expected)
     assert got, "the made-up log should push some article under its minimum"
     # Every article that the stream leaves under its minimum without starting there has been alerted.
@@ -137,3 +137,39 @@ def test_reorder_alerts_follow_the_sealed_stock(spark, tmp_path):
     fell = ends_under - {a[0] for a in arts_rows if a[3] is not None and a[3] < a[4]}
     assert fell
     assert fell <= {g[1] for g in got}
+
+
+def test_flushing_twice_and_going_on_repeats_no_verdict(spark, tmp_path):
+    arts = frame(spark, "articles", ARTICLES)
+    lines = frame(spark, "invoice_lines", [(1, 1, 1, "A", Decimal("10.0"), None), (900_000, 1, 1, "A", None, None)])
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    log = [change(i, "insert", invoice_id=i, new=image(1, "A")) for i in range(1, 9)]
+
+    def deliver(rows, name):
+        frame(spark, "line_changes", rows).coalesce(1).write.parquet(f"{tmp_path}/source/{name}")
+        stream = spark.readStream.schema(S.LINE_CHANGES).parquet(f"{tmp_path}/source/*")
+        SC.start_ordered_admission(stream, arts, out, ckpt, dt.timedelta(hours=1), invoice_lines=lines).awaitTermination()
+
+    def state():
+        verdicts = sorted((r.seq, r.error_code, r.stock_after) for r in SC.admitted_verdicts(spark, out).collect())
+        stock = {r.article_id: r.stock for r in SC.current_stock(spark, arts, out).collect()}
+        return verdicts, stock["A"], SC.lines_after_stream(spark, lines, out).count()
+
+    deliver(log[:5], "one")
+    for _ in range(2):
+        SC.flush_ordered_admission(spark, arts, out, lines)
+        assert state() == ([(i, None, 10 - i) for i in range(1, 6)], 5, 6)
+    deliver([*log[5:], log[2]], "two")
+    SC.flush_ordered_admission(spark, arts, out, lines)
+    assert state() == ([(i, None, 10 - i) for i in range(1, 9)], 2, 9)
+
+
+def test_header_verdicts_stream(spark, tmp_path):
+    customers = frame(spark, "customers", [(1, "A", None, None, None)])
+    log = [(1, "insert", BASE_TIME, 20, None, 1, 7, 0), (2, "update", BASE_TIME, 20, None, 9, 7, 0),
+           (3, "insert", BASE_TIME, 21, None, None, 7, 0), (4, "delete", BASE_TIME, 20, None, None, None, None)]
+    spark.createDataFrame(log + log[:2], S.INVOICE_CHANGES).write.parquet(f"{tmp_path}/source")
+    stream = spark.readStream.schema(S.INVOICE_CHANGES).parquet(f"{tmp_path}/source")
+    SC.start_validate_invoices(stream, customers, f"{tmp_path}/out", f"{tmp_path}/ckpt").awaitTermination()
+    got = sorted((r.seq, r.error_code) for r in spark.read.parquet(f"{tmp_path}/out").collect())
+    assert got == [(1, None), (2, S.UNKNOWN_CUSTOMER_CODE), (3, S.UNKNOWN_CUSTOMER_CODE)]
