@@ -76,10 +76,11 @@ def _best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarr
         if not len(active):
             break  # no later vector is longer
         bound = turned[active, :leading] @ rotated[part, :leading].T + np.outer(query_rest[active], rest[part])
-        row, column = np.nonzero((bound >= needed[active, None]) & (query_ids[active, None] != ids[part]))
-        row, column = active[row], column + start
-        rows, near = np.concatenate([rows, row]), np.concatenate([near, ids[column]])
-        scores = np.concatenate([scores, np.einsum("ij,ij->i", queries[row], vectors[column])])
+        left = start + np.flatnonzero((bound >= needed[active, None]).any(axis=0))
+        score = queries[active] @ vectors[left].T  # whole numbers below 2^53: exact
+        row, column = np.nonzero((score >= needed[active, None]) & (query_ids[active, None] != ids[left]))
+        rows, near = np.concatenate([rows, active[row]]), np.concatenate([near, ids[left[column]]])
+        scores = np.concatenate([scores, score[row, column]])
         order = np.lexsort((near, -scores, rows))
         rows, near, scores = rows[order], near[order], scores[order]
         place = np.arange(len(rows)) - np.searchsorted(rows, rows)
@@ -100,7 +101,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
     Vectors and queries are dealt into blocks of bounded size by hashed id, and each block of queries meets each block
     of vectors in a task of its own. There the vectors are passed by falling length. A vector's score is bounded by
     the partial sum over the leading rotated axes plus the product of the residual lengths; only vectors whose bound
-    reaches the query's k-th best score are multiplied out, in whole numbers.
+    reaches some query's k-th best score are multiplied out, in whole numbers.
     """
     vectors = stored(vectors.filter(F.col("vector").isNotNull()).select("id", "vector"), "search")
     queries = stored(queries.filter(F.col("vector").isNotNull()).select("id", "vector").dropDuplicates(["id"]), "search")
