@@ -7,17 +7,27 @@ wrote, so later actions start from the written files rather than recomputing the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schema as S
 from ledgerline.operators import admission, changes, integrity, merge, stock
-from ledgerline.plans import billing, publish, reports
+from ledgerline.operators.edits import Edit, edit_lines
+from ledgerline.plans import billing, publish, reports, sales
 from ledgerline.session import new_run_dir
-from ledgerline.sources import dumps
+from ledgerline.sources import dumps, scripts
 from ledgerline.sources.tables import Tables, scan_typed_table as scan_tables, write_and_read
 
 
+#: Set line 6 of every invoice to five units, then drop lines whose discount breaks the rule.
+DEFAULT_EDITS = (
+    Edit(lambda: F.col("line_no") == 6, {"quantity": 5}),
+    Edit(lambda: ~F.col("line_discount_pct").between(*S.DISCOUNT_RANGE)),
+)
+
+
 def _with_year(df: DataFrame) -> DataFrame:
     return df.withColumn("invoice_year", F.year("invoice_date"))
 
@@ -135,6 +145,30 @@ def enriched_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return billing.write_enriched_invoice_lines(Tables(spark, tables_dir), f"{run}/fact")
 
 
+def vat_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.vat_by_quarter(Tables(spark, tables_dir))
+
+
+def classify_articles_abc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.classify_articles_abc(Tables(spark, tables_dir))
+
+
+def articles_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.articles_bought_together(Tables(spark, tables_dir))
+
+
+def forecast_article_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.forecast_article_demand(Tables(spark, tables_dir))
+
+
+def export_invoice_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every invoice document as a line of JSON; return the documents."""
+    run = new_run_dir(spark, "export_invoice_documents")
+    documents = write_and_read(sales.invoice_documents(Tables(spark, tables_dir)), f"{run}/documents")
+    documents.write.option("ignoreNullFields", False).json(f"{run}/json")
+    return documents
+
+
 # --- integrity ---------------------------------------------------------------------------------------------------
 
 
@@ -257,6 +291,25 @@ def invoice_snapshot_as_of(spark: SparkSession, tables_dir: str, as_of_seq=None)
     return changes.invoice_snapshot_as_of(t.invoices, t.invoice_changes, position)
 
 
+def invoice_line_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write and return every version of every invoice line."""
+    t = Tables(spark, tables_dir)
+    history = changes.invoice_line_history(t.invoice_lines, t.line_changes)
+    return write_and_read(history, f"{new_run_dir(spark, 'invoice_line_history')}/history")
+
+
+def check_change_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return changes.check_change_images(t.invoice_lines, t.line_changes)
+
+
+def edit_lines_by_condition(spark: SparkSession, tables_dir: str, statements: Sequence[Edit] = DEFAULT_EDITS) -> DataFrame:
+    """Edit the stored lines by condition under the line rules; write lines, stock and verdicts, return the verdicts."""
+    t = Tables(spark, tables_dir)
+    verdicts, _, _ = edit_lines(t.invoice_lines, t.articles, statements, new_run_dir(spark, "edit_lines_by_condition"))
+    return verdicts.drop("error_message")
+
+
 def run_invoice_merge(t: Tables, run: str) -> DataFrame:
     """Judge and merge the invoice change log; write rejects and the merged table (partitioned by year)."""
     merged, rejected = merge.apply_invoice_changes(t.invoices, t.invoice_changes, t.customers, t.invoice_lines)
@@ -302,6 +355,25 @@ def load_insert_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return verdicts
 
 
+def load_script_folder(spark: SparkSession, folder: str, tables: dict[str, tuple[str, dict[str, str]]]) -> DataFrame:
+    """Load a folder of dump files whose names differ from the model's (``tables``: see ``rename_statements``).
+
+    Writes each table's accepted rows and the rejected lines with reasons; returns a row for each statement line with
+    the loaded table and key.
+    """
+    run = new_run_dir(spark, "load_script_folder")
+    lines = scripts.rename_statements(scripts.read_script_lines(spark, folder, run), tables)
+    verdicts, accepted = dumps.load_dumps(lines, f"{run}/work")
+    verdicts = write_and_read(verdicts, f"{run}/verdicts", "status")
+    for table, rows in accepted.items():
+        rows.write.mode("errorifexists").parquet(f"{run}/tables/{table}.parquet")
+    keys = dumps.loaded_keys(spark, f"{run}/work")
+    loaded = F.col("status") == "accepted"
+    return verdicts.join(keys, ["script", "line_number"], "left").select(
+        "script", "line_number", F.when(loaded, F.col("table_name")).alias("table_name"),
+        F.when(loaded, F.col("key_text")).alias("key_text"), "status")
+
+
 def publish_validated_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     frames = {name: t.read(name) for name in S.MODEL_TABLES}

@@ -7,7 +7,7 @@ job writes to a new folder.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import utc_date
@@ -84,6 +84,48 @@ def invoice_snapshot_as_of(invoices: DataFrame, invoice_changes: DataFrame, as_o
     return replay_last_changes(invoices, last, ["invoice_id"])
 
 
+def _line_log(lines: DataFrame, line_changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored lines (exact repeats collapsed) and changes once per seq, both with an ``image`` of the four values."""
+    stored = lines.distinct().select(*LINE_KEYS, F.struct(*LINE_IMAGE_COLUMNS).alias("image"))
+    image = F.struct(*(F.col(f"new.{c}").alias(c) for c in LINE_IMAGE_COLUMNS))
+    before = F.struct(*(F.col(f"old.{c}").alias(c) for c in LINE_IMAGE_COLUMNS))
+    return stored, dedupe_changes(line_changes).select(*LINE_KEYS, "seq", "op", "changed_at", image.alias("image"), before.alias("before"))
+
+
+def invoice_line_history(lines: DataFrame, line_changes: DataFrame) -> DataFrame:
+    """Every version that a line ever had, with the span of the change log in which it held.
+
+    A stored row holds from the start, an insert or update from its own seq, each until the line's next change.
+    """
+    stored, log = _line_log(lines, line_changes)
+    order = Window.partitionBy(*LINE_KEYS).orderBy("seq")
+    log = log.withColumns({"to_seq": F.lead("seq").over(order), "valid_to": F.lead("changed_at").over(order)})
+    first = log.groupBy(*LINE_KEYS).agg(F.min("seq").alias("to_seq"), F.min_by("changed_at", "seq").alias("valid_to"))
+    oldest = stored.join(first, LINE_KEYS, "left").withColumns({
+        "from_seq": F.lit(None).cast("long"), "valid_from": F.lit(None).cast("timestamp")})
+    newer = log.filter(F.col("op") != DELETE).withColumnsRenamed({"seq": "from_seq", "changed_at": "valid_from"})
+    columns = [*LINE_KEYS, "image", "from_seq", "to_seq", "valid_from", "valid_to"]
+    versions = oldest.select(*columns).unionByName(newer.select(*columns))
+    return versions.select(*LINE_KEYS, "image.*", "from_seq", "to_seq", "valid_from", "valid_to")
+
+
+def check_change_images(lines: DataFrame, line_changes: DataFrame) -> DataFrame:
+    """Changes that do not fit the line as earlier changes left it: ``exists``, ``missing`` or ``differs``."""
+    stored, log = _line_log(lines, line_changes)
+    order = Window.partitionBy(*LINE_KEYS).orderBy("seq")
+    log = log.withColumns({"last_op": F.lag("op").over(order), "last_image": F.lag("image").over(order)})
+    # Only a line's first change meets stored rows, of which there may be several.
+    rows = stored.groupBy(*LINE_KEYS).agg(F.collect_list("image").alias("rows"))
+    log = log.join(rows, LINE_KEYS, "left")
+    held = (F.when(F.col("last_op").isNull(), F.coalesce("rows", F.expr("slice(array(image), 1, 0)")))
+            .when(F.col("last_op") == DELETE, F.expr("slice(array(image), 1, 0)")).otherwise(F.array("last_image")))
+    present = F.size("held") > 0
+    fits = F.exists("held", lambda row: row.eqNullSafe(F.col("before")))
+    fault = (F.when(F.col("op") == INSERT, F.when(present, F.lit("exists")))
+             .when(~present, F.lit("missing")).when(~fits, F.lit("differs")))
+    return log.withColumn("held", held).select("seq", "op", *LINE_KEYS, fault.alias("fault")).filter(F.col("fault").isNotNull())
+
+
 def middle_seq(changes: DataFrame) -> Column:
     """A log position halfway between the first and last seq, as a scalar subquery (no driver round trip)."""
     bounds = changes.agg(((F.min("seq") + F.max("seq")) / 2).cast("bigint"))

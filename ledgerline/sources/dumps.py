@@ -252,3 +252,13 @@ def load_dumps(lines: DataFrame, work_dir: str | None = None) -> tuple[DataFrame
         "reason",
     )
     return verdicts, accepted
+
+
+def loaded_keys(spark: SparkSession, work_dir: str) -> DataFrame:
+    """(script, line_number, key_text) of every statement that ``load_dumps`` accepted with this ``work_dir``."""
+    keys = None
+    for table in S.MODEL_TABLES:
+        rows = spark.read.parquet(f"{work_dir}/converted/{table}").filter(F.col("reason").isNull())
+        one = rows.select("script", "line_number", F.concat_ws("|", *(F.col(k).cast("string") for k in S.PRIMARY_KEYS[table])).alias("key_text"))
+        keys = one if keys is None else keys.unionByName(one)
+    return keys

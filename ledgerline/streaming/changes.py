@@ -33,6 +33,7 @@ from ledgerline.operators.changes import (
     default_invoice_date,
     flatten_line_changes,
 )
+from ledgerline.functions.dates import utc_date
 from ledgerline.functions.folds import arrival_order_admission
 from ledgerline.operators.stock import change_article, stock_delta
 from ledgerline.sources.tables import nullable, write_and_read
@@ -129,6 +130,49 @@ def stock_balances(spark: SparkSession, articles: DataFrame, out: str) -> DataFr
     return batches.read_attempts(spark, f"{out}/stock", log[-1:], BALANCE_SCHEMA)
 
 
+# --- daily article sales -----------------------------------------------------------------------------------------
+
+SALES_SCHEMA = T.StructType([
+    T.StructField("day", T.DateType()), T.StructField("article_id", T.StringType()), T.StructField("net_units", T.LongType()),
+    T.StructField("net_value", T.DecimalType(38, 1))])
+
+
+def start_daily_sales(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep net units and value per article and day; every change counts once, whatever its validity or order.
+
+    A change adds its new image and takes back its old one. The running totals are state of the stream; each micro-batch
+    writes those that it changed, and the last one written for a day and article stands (``daily_sales``).
+    """
+    images = stream.dropDuplicates(["seq"]).select(utc_date("changed_at").alias("day"), F.explode(F.array(
+        F.struct(F.lit(1).alias("sign"), F.col("new").alias("image")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("image"))
+    )).alias("moved")).select("day", "moved.*").filter(F.col("image").isNotNull())
+    units = F.col("sign") * F.col("image.quantity")
+    totals = images.groupBy("day", F.col("image.article_id").alias("article_id")).agg(
+        F.coalesce(F.sum(units), F.lit(0)).cast("long").alias("net_units"),
+        F.coalesce(F.sum(units * F.col("image.unit_price")), F.lit(0)).cast("decimal(38,1)").alias("net_value"))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        log = batches.commits(spark, out)
+        attempt = batches.new_attempt()
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(f"{out}/sales/{attempt}")
+        if not log or log[-1].batch_id < batch_id:
+            batches.commit(spark, out, log, batch_id, attempt)
+
+    return (
+        totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+        .foreachBatch(upsert).trigger(**(trigger or AVAILABLE_NOW)).start()
+    )
+
+
+def daily_sales(spark: SparkSession, out: str) -> DataFrame:
+    """The sales table as it stands."""
+    schema = T.StructType([*SALES_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+    written = batches.read_attempts(spark, f"{out}/sales", batches.commits(spark, out), schema)
+    last = written.groupBy("day", "article_id").agg(F.max_by(F.struct("net_units", "net_value"), "batch_id").alias("last"))
+    return last.select("day", "article_id", "last.*")
+
+
 # --- invoice header merge ----------------------------------------------------------------------------------------
 
 INVOICE_REJECT_SCHEMA = T.StructType(

@@ -3,9 +3,11 @@
 import datetime as dt
 from decimal import Decimal
 
-from helpers import BASE_TIME, change, frame, image, tables
+from helpers import BASE_TIME, brute_force_admission, change, frame, image, tables
+from ledgerline import schema as S
 from ledgerline.operators import admission, changes, merge
 from ledgerline.plans import publish
+from ledgerline.sources.tables import Tables
 from pyspark.sql import functions as F
 
 LINE = (1, 1, 2, "A", Decimal("10.0"), 0)
@@ -86,3 +88,69 @@ def test_row_edits_treat_a_null_condition_as_false(spark):
     assert [r.line_no for r in kept.collect()] == [2]
     grown = changes.append_rows(df, spark.createDataFrame([(3, 1)], "invoice_id long, line_no int"))
     assert grown.count() == 3 and grown.filter(F.col("article_id").isNull()).count() == 1
+
+
+def test_line_history_holds_every_snapshot(spark, tables_dirs):
+    for folder in tables_dirs:
+        t = Tables(spark, folder)
+        history = changes.invoice_line_history(t.invoice_lines, t.line_changes)
+        at = t.line_changes.agg(((F.min("seq") + F.max("seq")) / 2).cast("long")).first()[0]
+        held = history.filter(f"(from_seq is null or from_seq <= {at}) and (to_seq is null or to_seq > {at})")
+        columns = t.invoice_lines.columns
+        expected = changes.snapshot_as_of(t.invoice_lines, t.line_changes, at).select(*columns)
+        assert held.select(*columns).exceptAll(expected).count() == 0 and expected.exceptAll(held.select(*columns)).count() == 0
+
+
+def test_changes_that_do_not_fit_their_line(spark):
+    lines = frame(spark, "invoice_lines", [(1, 1, 2, "A", None, None), (1, 1, 3, "A", None, None)])
+    a, b = (2, "A", None, None), (5, "A", None, None)
+    log = [change(1, "insert", 1, 1, new=a), change(2, "update", 1, 1, old=b, new=b), change(3, "update", 1, 1, old=b, new=a),
+           change(4, "delete", 1, 1, old=a), change(5, "delete", 1, 1, old=a), change(6, "insert", 1, 1, new=a),
+           change(7, "update", 2, 1, old=a, new=b), change(8, "update", 2, 1, old=b, new=None), change(9, "delete", 2, 1, old=None)]
+    got = changes.check_change_images(lines, frame(spark, "line_changes", log[::-1] + log[:3])).collect()
+    assert sorted((r.seq, r.fault) for r in got) == [(1, "exists"), (2, "differs"), (5, "missing"), (7, "missing")]
+
+
+def test_headers_as_of_a_position(spark):
+    day = dt.date(1999, 1, 1)
+    invoices = frame(spark, "invoices", [(1, day, 1, 16, 0), (2, day, 1, 7, 0)])
+    log = [(1, "update", BASE_TIME, 1, day, 5, 7, 0), (2, "delete", BASE_TIME, 2, None, None, None, None),
+           (3, "insert", BASE_TIME, 3, None, 1, 0, 0), (1, "update", BASE_TIME, 1, day, 5, 7, 0)]
+    log = frame(spark, "invoice_changes", log)
+    at = lambda s: sorted(tuple(r) for r in changes.invoice_snapshot_as_of(invoices, log, s).collect())
+    assert at(1) == [(1, day, 5, 7, 0), (2, day, 1, 7, 0)]
+    assert at(3) == [(1, day, 5, 7, 0), (3, None, 1, 0, 0)]
+
+
+def test_stock_counts_and_verdicts_as_of_a_position(spark):
+    articles = frame(spark, "articles", [("A", "X", Decimal("1.0"), 5, 1), ("B", "Y", Decimal("1.0"), 2, 1)])
+    log = frame(spark, "line_changes", [
+        change(1, "insert", new=image(4, "A")), change(2, "insert", new=image(4, "A")), change(3, "delete", old=image(4, "A")),
+        change(4, "insert", new=image(1, "Q"))])
+    assert dict(map(tuple, admission.stock_as_of(articles, log, 2).collect())) == {"A": 1, "B": 2}
+    assert dict(map(tuple, admission.stock_as_of(articles, log, 3).collect())) == {"A": 5, "B": 2}
+    verdicts = admission.admit_line_changes(articles, log)
+    closing = sorted(tuple(r) for r in admission.closing_stock(articles, verdicts).collect())
+    assert closing == [("A", 5, 5, 2, 1), ("B", 2, 2, 0, 0)]
+    counts = {(r.op, r.error_code): r.changes for r in admission.verdict_counts(verdicts).collect()}
+    assert counts == {("insert", None): 1, ("insert", -20003): 1, ("delete", None): 1, ("insert", -20002): 1}
+
+
+def test_dumps_published_on_top_of_stored_tables(spark, tmp_path):
+    stored = tables(spark, provinces=[("01", "UNO"), ("02", "DOS")])
+    rows = [("p.sql", i + 1, f"insert into provinces (province_id, province_name) values ('{p}', '{n}');")
+            for i, (p, n) in enumerate([("02", "OTHER"), ("03", "TRES"), ("03", "AGAIN"), ("1234", "BAD")])]
+    frames = {name: stored.read(name) for name in S.MODEL_TABLES}
+    summary = publish.load_and_publish(spark, frames, frame(spark, "load_script_lines", rows), str(tmp_path / "out"))
+    # The stored and the loaded row of province 02 differ, so both are set aside.
+    assert [tuple(r)[1:] for r in summary.collect() if r.table_name == "provinces"] == [(4, 2, 2)]
+
+
+def test_hot_article_that_runs_short_midway(spark):
+    articles = [("A", "X", Decimal("1.0"), 900, 1), ("B", "Y", Decimal("1.0"), 50, 1)]
+    log = [change(i, "delete" if i % 7 == 0 else "insert", old=image(3, "A") if i % 7 == 0 else None,
+                  new=None if i % 7 == 0 else image(1 + i % 5, "B" if i % 11 == 0 else "A")) for i in range(1, 1500)]
+    got = admission.admit_line_changes(frame(spark, "articles", articles), frame(spark, "line_changes", log), chunks=40)
+    expected = brute_force_admission(articles, log)
+    assert sorted((r.seq, r.op, r.article_id, r.error_code, r.stock_after) for r in got.collect()) == expected
+    assert {v[3] for v in expected} == {None, -20003}

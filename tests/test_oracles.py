@@ -4,10 +4,13 @@ import pytest
 
 from helpers import rows_of, sql_rows
 from ledgerline.operators import integrity, stock
-from ledgerline.plans import billing, reports
+from ledgerline.plans import billing, reports, sales
 from ledgerline.sources.tables import Tables
 
 TABLE_QUERIES = {
+    "vat_by_quarter": (sales.vat_by_quarter, sales.VAT_BY_QUARTER_SQL),
+    "classify_articles_abc": (sales.classify_articles_abc, sales.CLASSIFY_ARTICLES_ABC_SQL),
+    "articles_bought_together": (sales.articles_bought_together, sales.ARTICLES_BOUGHT_TOGETHER_SQL),
     "cheap_articles_repriced": (reports.cheap_articles_repriced, reports.CHEAP_ARTICLES_REPRICED_SQL),
     "small_discounted_lines": (reports.small_discounted_lines, reports.SMALL_DISCOUNTED_LINES_SQL),
     "stock_shortfall": (reports.stock_shortfall, reports.STOCK_SHORTFALL_SQL),

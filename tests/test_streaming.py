@@ -173,3 +173,24 @@ def test_header_verdicts_stream(spark, tmp_path):
     SC.start_validate_invoices(stream, customers, f"{tmp_path}/out", f"{tmp_path}/ckpt").awaitTermination()
     got = sorted((r.seq, r.error_code) for r in spark.read.parquet(f"{tmp_path}/out").collect())
     assert got == [(1, None), (2, S.UNKNOWN_CUSTOMER_CODE), (3, S.UNKNOWN_CUSTOMER_CODE)]
+
+
+def test_daily_sales_stream_equals_a_plain_sum(spark, tmp_path):
+    rows = _log()
+    _feed(spark, rows, str(tmp_path), lambda s: SC.start_daily_sales(s, str(tmp_path / "out"), str(tmp_path / "ckpt")))
+    expected = {}
+    for _, _, at, _, _, old, new in {r[0]: r for r in rows}.values():
+        for sign, held in ((1, new), (-1, old)):
+            if held:
+                units, value = expected.get((at.date(), held[1]), (0, 0))
+                expected[at.date(), held[1]] = units + sign * held[0], value + sign * held[0] * held[2]
+    got = {(r.day, r.article_id): (r.net_units, r.net_value) for r in SC.daily_sales(spark, str(tmp_path / "out")).collect()}
+    assert got == expected
+
+
+def test_deduplicated_header_changes(spark, tmp_path):
+    log = [(i, "delete", BASE_TIME, i, None, None, None, None) for i in (1, 2, 1, 3, 3)]
+    spark.createDataFrame(log, S.INVOICE_CHANGES).write.parquet(f"{tmp_path}/source")
+    stream = spark.readStream.schema(S.INVOICE_CHANGES).parquet(f"{tmp_path}/source")
+    SC.start_dedupe(stream, f"{tmp_path}/out", f"{tmp_path}/ckpt").awaitTermination()
+    assert sorted(r.seq for r in spark.read.parquet(f"{tmp_path}/out").collect()) == [1, 2, 3]
