@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.tables import stored, utf8
@@ -63,6 +65,26 @@ def signature_column(text: Column | str, shingle_words: int = SHINGLE_WORDS) ->
     return signatures(utf8(text))
 
 
+def replace_by_signatures(df: DataFrame, text_columns: Sequence[str], shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``df`` with the named text columns turned into their signatures; the other columns stay.
+
+    Rows stream through Python whole, so texts are never held back on disk until their signatures return. A text that
+    follows in the next row is not worked out again.
+    """
+    kept = [c for c in df.columns if c not in text_columns]
+    schema = T.StructType([*(df.schema[c] for c in kept), *(T.StructField(c, T.BinaryType()) for c in text_columns)])
+    recent = max(2, len(text_columns))
+
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of = lru_cache(recent)(lambda text: signature(text, shingle_words))
+        for batch in batches:
+            rows = [[of(text.as_py()) for text in row] for row in zip(*(batch.column(c) for c in text_columns))]
+            signatures = [pa.array([row[i] for row in rows], pa.binary()) for i in range(len(text_columns))]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *signatures], [*kept, *text_columns])
+
+    return df.select(*kept, *(utf8(c).alias(c) for c in text_columns)).mapInArrow(replace, schema)
+
+
 def likeness_column(left: Column | str, right: Column | str) -> Column:
     """Share of equal values of two signatures (0 to 1), an estimate of the shingles' Jaccard similarity."""
 
