@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import stored
+from ledgerline.llm.tables import fresh_name, stored
 
 KINDS = ("assign", "access", "hex")
 IDENTIFIER, SECRET, ENDPOINT = ROLES = ("identifier", "secret", "endpoint")
@@ -124,14 +124,15 @@ def mask_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: s
         for texts, spans in batches:
             yield pa.array([_masked(t.as_py(), s.as_py(), mask) for t, s in zip(texts, spans)], pa.string())
 
+    hits = fresh_name(documents, "secret_spans")
     same = documents[id_column].eqNullSafe(found["id"]) & (F.xxhash64(documents[text_column]) == found["text_hash"])
-    joined = documents.join(found, same, "left").select(*(documents[c] for c in documents.columns), found["spans"].alias("_spans"))
-    text = F.when(F.col("_spans").isNotNull(), masked(F.col(text_column), F.col("_spans"))).otherwise(F.col(text_column))
+    joined = documents.join(found, same, "left").select(*(documents[c] for c in documents.columns), found["spans"].alias(hits))
+    text = F.when(F.col(hits).isNotNull(), masked(F.col(text_column), F.col(hits))).otherwise(F.col(text_column))
     changed = joined.withColumn(text_column, text)
     if length_column:
-        changed = changed.withColumn(length_column, F.when(F.col("_spans").isNotNull(), F.char_length(text_column).cast(
+        changed = changed.withColumn(length_column, F.when(F.col(hits).isNotNull(), F.char_length(text_column).cast(
             documents.schema[length_column].dataType)).otherwise(F.col(length_column)))
-    return changed.drop("_spans")
+    return changed.drop(hits)
 
 
 def _masked(text: str | None, spans: list[dict] | None, mask: str) -> str | None:

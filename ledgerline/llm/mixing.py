@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import stored, word_count
+from ledgerline.llm.tables import fresh_name, stored, word_count
 
 #: Ranges of the shuffle order into which each source is cut, so that a hot source is summed by many tasks.
 RANGES = 1024
@@ -126,6 +126,6 @@ def mixed_documents(documents: DataFrame, weights: Sequence[float], max_repeats:
     """
     _, ends = _queue(documents, weights, max_repeats, budget, id_column, source_column, text_column)
     same, copies = _copies(documents[source_column], _order(documents[id_column]), documents[id_column], ends)
-    repeated = documents.join(ends, same).select(
-        *(documents[c] for c in documents.columns), F.explode(F.array_repeat(F.lit(True), copies)).alias("_taken"))
-    return repeated.select(*(repeated[i] for i in range(len(documents.columns))))
+    turn = fresh_name(documents, "turn")
+    return documents.join(ends, same).select(
+        *(documents[c] for c in documents.columns), F.explode(F.array_repeat(F.lit(True), copies)).alias(turn)).drop(turn)

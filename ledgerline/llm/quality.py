@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import utf8
+from ledgerline.llm.tables import fresh_name, utf8
 
 #: Hash buckets of words, and the number of structure statistics that follow them in the feature space.
 WORD_BUCKETS = 2048
@@ -140,7 +140,6 @@ def quality_score(model: FactorisationMachine, text_column: str = "text",
 def keep_good_documents(documents: DataFrame, model: FactorisationMachine, keep_score: float = KEEP_SCORE,
                         text_column: str = "text", metadata_columns: Sequence[str] = ("n_chars",)) -> DataFrame:
     """The rows of ``documents``, all columns kept, that score at least ``keep_score``."""
-    columns = documents.columns
-    score = "quality_score" + "_" * max((len(c) for c in columns), default=0)
+    score = fresh_name(documents, "quality_score")
     scored = documents.withColumn(score, quality_score(model, text_column, metadata_columns))
     return scored.filter(F.col(score) >= keep_score).drop(score)

@@ -27,6 +27,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def fresh_name(df: DataFrame, stem: str) -> str:
+    """A column name that ``df`` does not have yet."""
+    taken = {c.lower() for c in df.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def utf8(text: Column | str) -> Column:
     """The text's UTF-8 bytes, empty for NULL, as in-task functions take it."""
     column = F.col(text) if isinstance(text, str) else text

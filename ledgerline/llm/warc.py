@@ -27,7 +27,7 @@ DATE = "1970-01-01T00:00:00Z"
 
 _URN = "urn:page:"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_ROWS_IN_RANGE = 50_000
+_ROWS_IN_RANGE = 10_000
 _BATCH_BYTES = 16 << 20
 MANIFEST_TYPE = "file string, shard long, records long, bytes long, sha256 string"
 RECORD_TYPE = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, "
@@ -134,7 +134,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
 
     columns = ["shard", "id", "url", "payload", "digest", "refers_to"]
     schema = pa.schema([("file", pa.string()), ("shard", pa.int64()), ("records", pa.int64()), ("bytes", pa.int64()), ("sha256", pa.string())])
-    written = (sharded.select(*columns).repartition(len(starts) + 1, "shard")
+    written = (sharded.select(*columns).repartition(4 * (len(starts) + 1), "shard")
                .sortWithinPartitions("shard", "id", "digest", F.col("refers_to").isNull(), "url").mapInArrow(write, MANIFEST_TYPE))
     written.write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.schema(MANIFEST_TYPE).parquet(f"{folder}/manifest")
