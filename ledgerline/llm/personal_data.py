@@ -22,12 +22,16 @@ KINDS = ("email", "ip", "card", "phone")
 LABELS = 1 + len(KINDS)
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int>>"
 
-#: The field is fitted on at most so many documents, those whose ids have the smallest hashes.
-MAX_FIT_DOCUMENTS = 20_000
 #: Share of weak mentions whose training label (none) is taken to be wrong.
 LABEL_NOISE = 0.02
 #: Log-potential by which a skip edge favours equal labels at its ends.
 CONSISTENCY = 8.0
+#: Chain potentials stay within this of 0.
+CHAIN_LIMIT = 0.5
+#: Each kind has at least this share of the label noise, however rare it is among mentions of the same form. A skip edge
+#: to a settled mention then outweighs the form and both neighbours:
+#: LABEL_NOISE * LEAST_SHARE * exp(CONSISTENCY) > (1 - LABEL_NOISE) * exp(4 * CHAIN_LIMIT).
+LEAST_SHARE = 0.125
 ROUNDS = 8
 #: Mentions further apart than this many characters are not linked in the chain.
 CHAIN_GAP = 40
@@ -140,25 +144,26 @@ class SkipChainField:
         """Piecewise maximum likelihood from counted (feature, label, n) and (label, next label, n), smoothed.
 
         An open mention is none of the kinds, save for the label noise; that share goes to the kinds that settled
-        mentions of the same form have. Chain potentials are kept small, so only skip edges can outweigh this.
+        mentions of the same form have, none less than ``LEAST_SHARE``. Chain potentials are kept small, so only skip
+        edges can outweigh this, and one to a settled mention always does.
         """
         kinds: dict[str, np.ndarray] = {"": np.ones(len(KINDS))}
         for feature, label, n in features:
             if label:
                 kinds.setdefault(feature, np.ones(len(KINDS)))[label - 1] += n
-        unary = {feature: np.log(np.array([1 - LABEL_NOISE, *(LABEL_NOISE * counts / counts.sum())]))
-                 for feature, counts in kinds.items()}
+        shares = {feature: LEAST_SHARE + (1 - len(KINDS) * LEAST_SHARE) * counts / counts.sum() for feature, counts in kinds.items()}
+        unary = {feature: np.log(np.array([1 - LABEL_NOISE, *(LABEL_NOISE * share)])) for feature, share in shares.items()}
         pairs = np.ones((LABELS, LABELS))
         for label, following, n in transitions:
             pairs[label, following] += n
         pairs /= pairs.sum()
         chain = np.log(pairs / pairs.sum(1, keepdims=True) / pairs.sum(0, keepdims=True))
-        return cls(unary, np.clip(chain, -0.5, 0.5))
+        return cls(unary, np.clip(chain, -CHAIN_LIMIT, CHAIN_LIMIT))
 
     def labels(self, places: list[Mention]) -> np.ndarray:
         """Most probable label of each mention after loopy sum-product message passing."""
         local = np.array([self.unary.get(m.feature, self.unary[""]) if m.label is None
-                          else np.where(np.arange(LABELS) == m.label, 0.0, -50.0) for m in places])
+                          else np.where(np.arange(LABELS) == m.label, 0.0, -np.inf) for m in places])
         edges = [(i - 1, i, 0) for i in range(1, len(places)) if places[i].start - places[i - 1].end <= CHAIN_GAP]
         twin = {m.key: i for i, m in enumerate(places) if m.label is not None}
         for i, m in enumerate(places):
@@ -187,10 +192,8 @@ class SkipChainField:
         return belief.argmax(1)
 
 
-def fit_field(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-              max_documents: int = MAX_FIT_DOCUMENTS) -> SkipChainField:
-    """Fit the field on pattern labels in at most ``max_documents`` documents; tasks return counts only."""
-    chosen = documents.select(F.col(id_column).alias("id")).orderBy(F.xxhash64("id"), "id").limit(max_documents)
+def fit_field(documents: DataFrame, text_column: str = "text") -> SkipChainField:
+    """Fit the field on the pattern labels of all documents; tasks return counts only."""
 
     @F.arrow_udf("array<string>")
     def observe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -202,9 +205,7 @@ def fit_field(documents: DataFrame, id_column: str = "doc_id", text_column: str
                             + [f"> {a.label or 0} {b.label or 0}" for a, b in zip(places, places[1:]) if b.start - a.end <= CHAIN_GAP])
             yield pa.array(rows, pa.list_(pa.string()))
 
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    counts = (texts.join(F.broadcast(chosen.distinct()), "id").select(F.explode(observe("text")).alias("seen"))
-              .groupBy("seen").count().collect())
+    counts = documents.select(F.explode(observe(F.col(text_column))).alias("seen")).groupBy("seen").count().collect()
     seen = [(row["seen"].split(" "), row["count"]) for row in sorted(counts)]
     return SkipChainField.fit([(s[0], int(s[1]), n) for s, n in seen if s[0] != ">"],
                               [(int(s[1]), int(s[2]), n) for s, n in seen if s[0] == ">"])

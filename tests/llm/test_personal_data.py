@@ -3,6 +3,9 @@
 import random
 import re
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from ledgerline.llm.personal_data import KINDS, SkipChainField, find_personal_data, fit_field, pattern_spans, personal_spans
 
 
@@ -56,3 +59,20 @@ def test_repeats_in_other_forms_are_added(spark):
         assert [(s.start, KINDS.index(s.kind), s.end) for s in r.s.base] == plain_spans(r.text or "")
     empty = documents.limit(0)
     assert empty.select(find_personal_data("text", fit_field(empty))).count() == 0
+
+
+def test_repeats_are_added_however_rare_their_kind_is():
+    text = "call +49 30 1234567 or, from abroad, 0049 30 1234567."
+    cards = SkipChainField.fit([("number13", 3, 1_000_000), ("number11", 2, 1_000_000)], [(3, 0, 1_000_000), (0, 3, 1_000_000)])
+    for field in (cards, SkipChainField.fit([], [])):
+        for repeats in (1, 3, 50):
+            found, added = personal_spans(text + " Or 0049 30 1234567." * (repeats - 1), field)
+            assert [kind for _, kind, _ in found] == [3]
+            assert [kind for _, kind, _ in added] == [3] * repeats
+
+
+def test_field_is_fitted_on_all_documents(spark):
+    documents = spark.range(30_000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "ring +49 30 1234567 now").otherwise("host 192.168.100.20 up").alias("text"))
+    field, plain = fit_field(documents), SkipChainField.fit([("number11", 4, 10_000), ("number11", 2, 20_000)], [])
+    assert np.allclose(field.unary["number11"], plain.unary["number11"], rtol=0, atol=1e-12)
