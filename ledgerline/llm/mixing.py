@@ -45,15 +45,19 @@ def _end_of_mix(copies: DataFrame, budget: Column) -> float:
     """
     step = F.floor(F.least(F.col("finish"), F.lit(float(LAST_UNIT))) * STEPS)
     steps = copies.groupBy(step.alias("step")).agg(F.sum("size").alias("size"), F.max("finish").alias("finish"))
-    running = F.sum("size").over(Window.orderBy("step"))
-    steps = steps.withColumn("total", running)
-    full = steps.filter(F.col("total") > budget).orderBy("step").select("step", (F.col("total") - F.col("size")).alias("before")).first()
+    in_order = Window.orderBy("step")
+    steps = steps.withColumn("total", F.sum("size").over(in_order)).withColumn(
+        "reached", F.max("finish").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    full = steps.filter(F.col("total") > budget).orderBy("step").select(
+        "step", "reached", (F.col("total") - F.col("size")).alias("before")).first()
     if full is None:
         return float("inf")
     crossing = copies.filter(step == full["step"]).groupBy("finish").agg(F.sum("size").alias("size"))
     crossing = crossing.withColumn("total", F.lit(full["before"]) + F.sum("size").over(Window.orderBy("finish")))
     last = crossing.filter(F.col("total") <= budget).agg(F.max("finish")).first()[0]
-    return last if last is not None else full["step"] / STEPS - 0.5 / STEPS
+    if last is None:  # the mix ends with the steps before this one, or is empty
+        last = full["reached"]
+    return last if last is not None else -1.0
 
 
 def _order(id_column: Column) -> Column:
