@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import credentials, inner_products, mixing, personal_data, quality, simhash, urls, warc
+from ledgerline.llm import credentials, inner_products, mixing, personal_data, quality, simhash, urls, vantage_trees, warc
 from ledgerline.llm.pieces import PieceTable, decode_column, encode_column
 from ledgerline.llm.tables import read_table
 from ledgerline.session import new_run_dir
@@ -116,3 +116,10 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
     records = warc.read_archives(spark, folder, with_payload=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About the 20 embeddings with the largest inner product with every twentieth embedding."""
+    vectors = read_table(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), vantage_trees.usable_vector("embedding").alias("vector"))
+    return vantage_trees.nearest_neighbours(vectors, vectors.filter(F.col("id") % QUERY_STEP == 0), NEIGHBOURS)
