@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import credentials, inner_products, mixing, personal_data, quality, simhash, urls, vantage_trees, warc
+from ledgerline.llm import credentials, inner_products, mixing, personal_data, phrases, quality, simhash, urls, vantage_trees, warc
 from ledgerline.llm.pieces import PieceTable, decode_column, encode_column
 from ledgerline.llm.tables import read_table
 from ledgerline.session import new_run_dir
@@ -123,3 +123,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = read_table(spark, tables_dir, "embeddings").select(
         F.col("vec_id").alias("id"), vantage_trees.usable_vector("embedding").alias("vector"))
     return vantage_trees.nearest_neighbours(vectors, vectors.filter(F.col("id") % QUERY_STEP == 0), NEIGHBOURS)
+
+
+def language_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language whose words keep company most."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
