@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import stored
 
-#: Bytes of text counted at once, most tokens in one automaton, and bytes of text whose phrases share a prefix range.
-TEXT_AT_ONCE, TOKENS_AT_ONCE, TEXT_IN_RANGE = 8 << 20, 1 << 20, 8 << 20
+#: Bytes of text that wait to be counted, most tokens in one automaton, and bytes of text whose phrases share a prefix range.
+TEXT_AT_ONCE, TOKENS_AT_ONCE, TEXT_IN_RANGE = 8 << 20, 1 << 19, 8 << 20
 #: Phrases of one range that wait to be united.
-PENDING_PHRASES = 1 << 21
+PENDING_PHRASES = 1 << 20
 MAX_WORDS, MIN_COUNT, SHOWN = 3, 10, 2000
 #: A phrase goes if a longer one that holds it has at least this share of its count, in per cent.
 COVERING_PERCENT = 50
@@ -26,7 +26,8 @@ SCORE_SCALE = 1_000_000
 
 #: A-Z in lower case; every character that ends a piece of text becomes a full stop.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz.........")
-_AUTOMATON = "words array<binary>, weight array<long>, arcs array<int>, symbol array<int>, target array<int>"
+_KINDS = {"words": pa.binary(), "weight": pa.int64(), "arcs": pa.int32(), "symbol": pa.int32(), "target": pa.int32()}
+_AUTOMATA = "lang string, part int, automaton binary"
 
 
 def _runs_of_equal_rows(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -64,17 +65,17 @@ class Phrases:
     def part(self, rows: np.ndarray) -> Phrases:
         """Some of the phrases, with the words they use."""
         symbols = self.symbols[:, rows]
-        used = np.zeros(len(self.words) + 1, np.int64)
+        used = np.zeros(len(self.words) + 1, np.int32)
         used[symbols] = 1
         used[0] = 0
-        return Phrases(self.words.filter(pa.array(used[1:] > 0)), (np.cumsum(used) * used)[symbols], self.counts[rows])
+        return Phrases(self.words.filter(pa.array(used[1:] > 0)), (np.cumsum(used, dtype=np.int32) * used)[symbols], self.counts[rows])
 
 
 def _sorted_words(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The different words in sorted order, and the place in it of each given word."""
     encoded = words.dictionary_encode()
     order = pc.array_sort_indices(encoded.dictionary).to_numpy()
-    place = np.empty(len(order), np.int64)
+    place = np.empty(len(order), np.int32)
     place[order] = np.arange(len(order))
     return encoded.dictionary.take(pa.array(order)), place[encoded.indices.to_numpy()]
 
@@ -83,13 +84,13 @@ def count_phrases(tokens: list[bytes], starting: int, max_words: int) -> Phrases
     """Phrases that begin at one of the first ``starting`` tokens and cross no full stop; the empty one counts the words."""
     words, place = _sorted_words(pa.array([b".", *tokens], pa.binary()))
     stop, place = place[0], place[1:]
-    codes = np.concatenate([place + (place < stop), np.full(max_words, stop)])  # a symbol is a place from 1, less the stop's
+    codes = np.concatenate([place + (place < stop), np.full(max_words, stop)]).astype(np.int32)  # a symbol is a place from 1, less the stop's
     codes[codes == stop] = 0
     begins = np.flatnonzero(codes[:starting])
-    columns, rows = [np.zeros((max_words, 1), np.int64)], begins
+    columns, rows = [np.zeros((max_words, 1), np.int32)], begins
     for size in range(1, max_words + 1):
         rows = rows[codes[rows + size - 1] > 0]
-        phrase = np.zeros((max_words, len(rows)), np.int64)
+        phrase = np.zeros((max_words, len(rows)), np.int32)
         for i in range(size):
             phrase[i] = codes[rows + i]
         columns.append(phrase)
@@ -104,7 +105,7 @@ def unite(parts: list[Phrases]) -> Phrases:
     words, place = _sorted_words(pa.concat_arrays([p.words for p in parts]))
     moved, low = [], 0
     for part in parts:
-        moved.append(np.concatenate([[0], place[low:low + len(part.words)] + 1])[part.symbols])
+        moved.append(np.concatenate([np.zeros(1, np.int32), place[low:low + len(part.words)] + 1])[part.symbols])
         low += len(part.words)
     return Phrases.added_up(words, np.concatenate(moved, axis=1), np.concatenate([p.counts for p in parts]))
 
@@ -161,7 +162,7 @@ class Automaton:
     def phrases(self, max_words: int) -> Phrases:
         """Every phrase with a count, by following all paths."""
         first = np.cumsum(self.arcs) - self.arcs
-        state, path, found, counts = np.array([len(self.weight) - 1]), np.zeros((max_words, 1), np.int64), [], []
+        state, path, found, counts = np.array([len(self.weight) - 1]), np.zeros((max_words, 1), np.int32), [], []
         for depth in range(max_words + 1):
             counted = self.weight[state] > 0
             found.append(path[:, counted])
@@ -191,16 +192,20 @@ class Automaton:
         return np.where(state >= 0, self.weight[state], 0)
 
     def row(self, lang: str, part: int) -> pa.RecordBatch:
-        """One row of the table of automata."""
-        columns = {"lang": pa.array([lang]), "part": pa.array([part], pa.int32())}
-        for name, kind in (("words", pa.binary()), ("weight", pa.int64()), ("arcs", pa.int32()), ("symbol", pa.int32()), ("target", pa.int32())):
+        """One row of the table of automata, which holds each of them as compressed Arrow columns."""
+        columns = {}
+        for name, kind in _KINDS.items():
             values = getattr(self, name)
             columns[name] = pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values if name == "words" else pa.array(values, kind))
-        return pa.record_batch(columns)
+        batch, sink = pa.record_batch(columns), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(batch)
+        return pa.record_batch({"lang": pa.array([lang]), "part": pa.array([part], pa.int32()), "automaton": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
 
     @classmethod
-    def read(cls, row: pa.RecordBatch | pa.Table, i: int) -> Automaton:
-        return cls(row["words"][i].values, *(row[c][i].values.to_numpy() for c in ("weight", "arcs", "symbol", "target")))
+    def read(cls, automaton: pa.BinaryScalar) -> Automaton:
+        columns = pa.ipc.open_stream(automaton.as_buffer()).read_next_batch()
+        return cls(columns["words"][0].values, *(columns[c][0].values.to_numpy() for c in list(_KINDS)[1:]))
 
 
 def _range_of(first: Column | np.ndarray, second: Column | np.ndarray, ranges: int) -> Column | np.ndarray:
@@ -208,19 +213,18 @@ def _range_of(first: Column | np.ndarray, second: Column | np.ndarray, ranges: i
     return (first * 31 + second * 17) % ranges
 
 
-def _shards(texts: dict[str, list[bytes]], max_words: int, ranges: int) -> Iterator[pa.RecordBatch]:
-    """One automaton for each language, run of tokens and range of first words."""
-    for lang, parts in texts.items():
-        tokens = b".".join(parts).translate(_PLAIN).replace(b".", b" . ").split()
-        for low in range(0, len(tokens), TOKENS_AT_ONCE):
-            found = count_phrases(tokens[low:low + TOKENS_AT_ONCE + max_words - 1], TOKENS_AT_ONCE, max_words)
-            checksums = np.array([0, *map(crc32, found.words.to_pylist())], np.int64)
-            second = checksums[found.symbols[1]] if max_words > 1 else 0
-            part = _range_of(checksums[found.symbols[0]], second, ranges)
-            order = np.argsort(part, kind="stable")
-            ends = np.flatnonzero(np.diff(part[order], append=-1)) + 1
-            for start, end in zip([0, *ends], ends):
-                yield Automaton.build(found.part(order[start:end])).row(lang, int(part[order[start]]))
+def _shards(lang: str, texts: list[bytes], max_words: int, ranges: int) -> Iterator[pa.RecordBatch]:
+    """One automaton of the texts' phrases for each run of tokens and range of first words."""
+    tokens = b".".join(texts).translate(_PLAIN).replace(b".", b" . ").split()
+    for low in range(0, len(tokens), TOKENS_AT_ONCE):
+        found = count_phrases(tokens[low:low + TOKENS_AT_ONCE + max_words - 1], TOKENS_AT_ONCE, max_words)
+        checksums = np.array([0, *map(crc32, found.words.to_pylist())], np.int64)
+        second = checksums[found.symbols[1]] if max_words > 1 else 0
+        part = _range_of(checksums[found.symbols[0]], second, ranges).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        ends = np.flatnonzero(np.diff(part[order], append=-1)) + 1
+        for start, end in zip([0, *ends], ends):
+            yield Automaton.build(found.part(order[start:end])).row(lang, int(part[order[start]]))
 
 
 def phrase_automata(documents: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> tuple[DataFrame, int]:
@@ -233,15 +237,17 @@ def phrase_automata(documents: DataFrame, max_words: int = MAX_WORDS, min_count:
     ranges = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_IN_RANGE
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = defaultdict(list), 0
+        texts_of, size_of = defaultdict(list), Counter()
         for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                waiting[lang.as_py()].append(text.as_py())
-                size += len(waiting[lang.as_py()][-1])
-                if size > TEXT_AT_ONCE:
-                    yield from _shards(waiting, max_words, ranges)
-                    waiting, size = defaultdict(list), 0
-        yield from _shards(waiting, max_words, ranges)
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+                texts_of[lang].append(text.as_py())
+                size_of[lang] += len(texts_of[lang][-1])
+                if size_of.total() > TEXT_AT_ONCE:
+                    largest = max(size_of, key=size_of.get)
+                    del size_of[largest]
+                    yield from _shards(largest, texts_of.pop(largest), max_words, ranges)
+        for lang, texts in texts_of.items():
+            yield from _shards(lang, texts, max_words, ranges)
 
     def finished(group: tuple[str, int], parts: list[Phrases]) -> Iterator[pa.RecordBatch]:
         whole = unite(parts)
@@ -258,16 +264,15 @@ def phrase_automata(documents: DataFrame, max_words: int = MAX_WORDS, min_count:
                     yield from finished(group, parts)
                     parts, waiting = [], 0
                 group = own
-                parts.append(Automaton.read(batch, i).phrases(max_words))
+                parts.append(Automaton.read(batch["automaton"][i]).phrases(max_words))
                 waiting += len(parts[-1].counts)
                 if waiting > PENDING_PHRASES and len(parts) > 1:
                     parts, waiting = [unite(parts)], 0
         if parts:
             yield from finished(group, parts)
 
-    schema = f"lang string, part int, {_AUTOMATON}"
-    shards = texts.mapInArrow(count, schema).repartition("lang", "part").sortWithinPartitions("lang", "part")
-    return stored(shards.mapInArrow(gather, schema), "phrase-automata"), ranges
+    shards = texts.mapInArrow(count, _AUTOMATA).repartition("lang", "part").sortWithinPartitions("lang", "part")
+    return stored(shards.mapInArrow(gather, _AUTOMATA), "phrase-automata"), ranges
 
 
 def _listed(automata: DataFrame, max_words: int) -> DataFrame:
@@ -276,7 +281,7 @@ def _listed(automata: DataFrame, max_words: int) -> DataFrame:
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                found = Automaton.read(batch, i).phrases(max_words)
+                found = Automaton.read(batch["automaton"][i]).phrases(max_words)
                 filled = found.symbols.T > 0
                 words = found.words.take(pa.array(found.symbols.T[filled] - 1)).cast(pa.string())
                 offsets = np.concatenate([[0], np.cumsum(filled.sum(axis=1))])
@@ -291,7 +296,7 @@ def count_parts(automata: DataFrame, parts: DataFrame, ranges: int) -> DataFrame
 
     def look_up(asked: pa.Table, held: pa.Table) -> pa.Table:
         phrases = [[w.encode() for w in p] for p in asked["phrase"].to_pylist()]
-        counts = sum((Automaton.read(held, i).compose(phrases) for i in range(len(held))), np.zeros(len(phrases), np.int64))
+        counts = sum((Automaton.read(a).compose(phrases) for a in held["automaton"]), np.zeros(len(phrases), np.int64))
         return asked.select(["lang", "phrase"]).append_column("f", pa.array(counts))
 
     def checksum(place: int) -> Column:
