@@ -133,7 +133,9 @@ def token_parts(name: str, kind: str) -> dict[str, Column]:
     elif kind != "text":
         text = F.when(is_quoted, _unquote(tok)).otherwise(tok)
         numeric = F.when(~is_date_call & text.rlike(_NUMERIC_TEXT), trimmed(text))
-        parts[f"_num_{name}"] = F.round(numeric.try_cast("decimal(38,10)"), 1 if kind == "price" else 0)
+        # The text is cut after two decimals, which decide how it rounds; a cast of all of them would round twice.
+        exact = F.regexp_extract(numeric, r"^[-+]?\d*(?:\.\d{0,2})?", 0).try_cast("decimal(38,2)")
+        parts[f"_num_{name}"] = F.round(exact, 1 if kind == "price" else 0)
         parts[f"_numeric_{name}"] = numeric.isNotNull()
     return parts
 

@@ -2,20 +2,29 @@
 
 from decimal import Decimal
 
+import numpy as np
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from helpers import brute_force_admission, change, frame, image
+from ledgerline.functions import folds
 from ledgerline.operators import admission, stock
 
 
+@pytest.fixture(autouse=True)
+def cut_short_logs_too(monkeypatch):
+    monkeypatch.setattr(admission, "CHUNKS_AT_LEAST", 1)
+
+
 def _articles(spark, rows):
     return frame(spark, "articles", rows)
 
 
-def _verdicts(spark, articles, changes, partitions=None, chunks=256):
+def _verdicts(spark, articles, changes, partitions=None, changes_in_chunk=512):
     out = admission.admit_line_changes(_articles(spark, articles), frame(spark, "line_changes", changes), partitions,
-                                       chunks)
+                                       changes_in_chunk)
     return sorted((r.seq, r.op, r.article_id, r.error_code, r.stock_after) for r in out.collect())
 
 
@@ -97,10 +106,10 @@ def logs(draw):
 
 @settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(log=logs(), opening=st.lists(st.one_of(st.none(), st.integers(0, 15)), min_size=3, max_size=3),
-       partitions=st.sampled_from([1, 3, 8]), chunks=st.sampled_from([1, 3, 256]))
-def test_admission_equals_a_sequential_loop(spark, log, opening, partitions, chunks):
+       partitions=st.sampled_from([1, 3, 8]), changes_in_chunk=st.sampled_from([1, 3, 512]))
+def test_admission_equals_a_sequential_loop(spark, log, opening, partitions, changes_in_chunk):
     arts = [(code, "X", Decimal("1.0"), s, 1) for code, s in zip(["A", "B", "C"], opening)]
-    assert _verdicts(spark, arts, log, partitions, chunks) == brute_force_admission(arts, log)
+    assert _verdicts(spark, arts, log, partitions, changes_in_chunk) == brute_force_admission(arts, log)
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -127,3 +136,30 @@ def test_reorder_crossings_alert_only_when_falling_under_the_minimum(spark):
     ], "article_id string, stock_before int, stock_after int")
     got = sorted(tuple(r) for r in admission.reorder_crossings(arts, steps).collect())
     assert got == [("FALLS", "a", 5, 2, 3, 1), ("NOT_BEFORE", None, None, 0, 3, 3), ("WAS_NULL", "d", None, 1, 3, 2)]
+
+
+moves = st.lists(st.tuples(st.one_of(st.none(), st.integers(-5, 30)), st.one_of(st.none(), st.integers(-9, 9), st.integers(-9, 9))),
+                 max_size=25)
+
+
+@settings(max_examples=200, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(log=moves)
+def test_transfer_of_a_chunk_equals_a_loop_from_every_stock(log):
+    starts, shifts, lost = folds.stock_transfer([t for t, _ in log], [d for _, d in log])
+    for opening in range(-40, 80):
+        stock = opening
+        for threshold, delta in log:
+            if stock is not None and (threshold is None or stock >= threshold):
+                stock = None if delta is None else stock + delta
+        piece = np.searchsorted(starts, opening, side="right") - 1
+        assert stock == (None if lost[piece] else opening + shifts[piece])
+
+
+def test_an_article_short_of_stock_all_the_time_is_spread_over_tasks(spark):
+    arts = [("A", "X", Decimal("1.0"), 20, 1)]
+    log = [change(i, "delete", old=image(2, "A")) if i % 3 == 0 else change(i, "insert", new=image(1 + i * 7 % 11, "A"))
+           for i in range(1, 801)]
+    out = admission.admit_line_changes(_articles(spark, arts), frame(spark, "line_changes", log), 8, changes_in_chunk=50)
+    got = out.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.seq, r.op, r.article_id, r.error_code, r.stock_after) for r in got) == brute_force_admission(arts, log)
+    assert sum(r.error_code is not None for r in got) > 200 and len({r.task for r in got}) > 3

@@ -150,7 +150,7 @@ def test_hot_article_that_runs_short_midway(spark):
     articles = [("A", "X", Decimal("1.0"), 900, 1), ("B", "Y", Decimal("1.0"), 50, 1)]
     log = [change(i, "delete" if i % 7 == 0 else "insert", old=image(3, "A") if i % 7 == 0 else None,
                   new=None if i % 7 == 0 else image(1 + i % 5, "B" if i % 11 == 0 else "A")) for i in range(1, 1500)]
-    got = admission.admit_line_changes(frame(spark, "articles", articles), frame(spark, "line_changes", log), chunks=40)
+    got = admission.admit_line_changes(frame(spark, "articles", articles), frame(spark, "line_changes", log), changes_in_chunk=40)
     expected = brute_force_admission(articles, log)
     assert sorted((r.seq, r.op, r.article_id, r.error_code, r.stock_after) for r in got.collect()) == expected
     assert {v[3] for v in expected} == {None, -20003}

@@ -81,3 +81,13 @@ def test_very_long_texts_are_judged(spark):
     verdicts, accepted = load_dumps(frame(spark, "load_script_lines", rows))
     assert sorted((r.line_number, r.status) for r in verdicts.collect()) == [(1, "rejected"), (2, "rejected"), (3, "accepted")]
     assert accepted["provinces"].count() == 1
+
+
+def test_numbers_round_once_and_away_from_zero(spark):
+    cases = {"0.0499999999999": "0.0", "0.05": "0.1", "-0.05": "-0.1", "-0.0499999999999999999": "0.0", "2.": "2.0", ".25": "0.3",
+             "99999.9499999999999": "99999.9", "'7.15'": "7.2", "99999.95": None}
+    lines = [("a.sql", i, f"insert into articles (article_id, price, stock) values ('A{i}',{text},{i}.4999999999999);")
+             for i, text in enumerate(cases)]
+    _, accepted = load_dumps(spark.createDataFrame(lines, "script string, line_number long, line string"))
+    got = {r.stock: r.price for r in accepted["articles"].collect()}
+    assert got == {i: Decimal(price) for i, price in enumerate(cases.values()) if price}
