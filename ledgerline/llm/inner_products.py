@@ -11,28 +11,31 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import stored
 
-#: Rows that one task compares at a time: a block of queries with a block of vectors.
-QUERIES_IN_BLOCK, VECTORS_IN_BLOCK = 1024, 16_384
+#: Rows that meet in one task, a block of queries with a block of vectors, and queries that it answers at a time.
+QUERIES_IN_BLOCK, VECTORS_IN_BLOCK, QUERIES_AT_ONCE = 65_536, 8192, 1024
 #: Vectors of a block whose scores are bounded together, and the share of squared length that partial sums cover.
 CHUNK = 512
 LEADING_SHARE = 0.6
 
 
 def integer_vector(vector: Column | str, scale: int = 64) -> Column:
-    """floor(scale * x) of each component as array<int>; NULL if the vector or a component is NULL or not finite."""
+    """floor(scale * x) of each component as array<long>; NULL if the vector or a component is NULL or not finite.
+
+    Components beyond the range of a long become its nearest end.
+    """
     column = F.col(vector) if isinstance(vector, str) else vector
     doubles = column.cast("array<double>")
     usable = F.forall(doubles, lambda x: F.coalesce(F.abs(x) < F.lit(float("inf")), F.lit(False)))
-    return F.when(usable, F.transform(doubles, lambda x: F.floor(x * scale).cast("int")))
+    return F.when(usable, F.transform(doubles, lambda x: F.floor(x * scale)))
 
 
-def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
+def _matrix(column: pa.ChunkedArray, width: int, kind: type = float) -> np.ndarray:
     """Vectors as rows, shorter ones filled up with zeros."""
     lists = column.combine_chunks()
     if isinstance(lists, pa.ChunkedArray):
         lists = pa.concat_arrays(lists.chunks)
     sizes = np.diff(lists.offsets.to_numpy())
-    out = np.zeros((len(lists), width))
+    out = np.zeros((len(lists), width), kind)
     out[np.arange(width) < sizes[:, None]] = lists.flatten().to_numpy()
     return out
 
@@ -59,17 +62,32 @@ def principal_axes(vectors: DataFrame, width: int) -> tuple[np.ndarray, int]:
     return axes.T, min(width, int(np.searchsorted(covered, LEADING_SHARE)) + 1)
 
 
+def _exact_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Inner products of whole numbers as longs; those beyond the range of a long become its nearest end.
+
+    Floating point is exact while no sum can pass 2^53. Else the products are summed as longs, whose overflows cancel out
+    wherever the result fits.
+    """
+    as_floats = queries.astype(float), vectors.astype(float)
+    near = as_floats[0] @ as_floats[1].T
+    largest = np.linalg.norm(as_floats[0], axis=1).max(initial=0) * np.linalg.norm(as_floats[1], axis=1).max(initial=0)
+    if largest < 2 ** 53:
+        return near.astype(np.int64)
+    ends = np.iinfo(np.int64)
+    return np.where(near >= 2.0 ** 63, ends.max, np.where(near < -2.0 ** 63, ends.min, queries @ vectors.T))
+
+
 def _best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int,
                    rotation: np.ndarray, leading: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query row, vector id, score) of each query's ``k`` best vectors of a block, its own id left out."""
-    lengths = np.linalg.norm(vectors, axis=1)
+    lengths = np.linalg.norm(vectors.astype(float), axis=1)
     order = np.lexsort((ids, -lengths))
     vectors, ids, lengths = vectors[order], ids[order], lengths[order]
-    rotated, turned = vectors @ rotation, queries @ rotation
+    rotated, turned = vectors.astype(float) @ rotation, queries.astype(float) @ rotation
     rest, query_rest = np.linalg.norm(rotated[:, leading:], axis=1), np.linalg.norm(turned[:, leading:], axis=1)
-    query_lengths = np.linalg.norm(queries, axis=1)
+    query_lengths = np.linalg.norm(queries.astype(float), axis=1)
     needed = np.full(len(queries), -np.inf)  # each query's k-th best score so far, less a margin for rounding
-    rows, near, scores = np.empty(0, int), np.empty(0, np.int64), np.empty(0)
+    rows, near, scores = np.empty(0, int), np.empty(0, np.int64), np.empty(0, np.int64)
     for start in range(0, len(ids), CHUNK):
         part = slice(start, start + CHUNK)
         active = np.flatnonzero(query_lengths * lengths[start] >= needed)
@@ -77,15 +95,17 @@ def _best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarr
             break  # no later vector is longer
         bound = turned[active, :leading] @ rotated[part, :leading].T + np.outer(query_rest[active], rest[part])
         left = start + np.flatnonzero((bound >= needed[active, None]).any(axis=0))
-        score = queries[active] @ vectors[left].T  # whole numbers below 2^53: exact
+        score = _exact_products(queries[active], vectors[left])
         row, column = np.nonzero((score >= needed[active, None]) & (query_ids[active, None] != ids[left]))
         rows, near = np.concatenate([rows, active[row]]), np.concatenate([near, ids[left[column]]])
         scores = np.concatenate([scores, score[row, column]])
-        order = np.lexsort((near, -scores, rows))
+        order = np.lexsort((near, ~scores, rows))  # ~ turns the order of longs around without overflow
         rows, near, scores = rows[order], near[order], scores[order]
         place = np.arange(len(rows)) - np.searchsorted(rows, rows)
         last = place == k - 1
-        needed[rows[last]] = scores[last] - 1e-6 * (1 + np.abs(scores[last]))
+        # A margin for the rounding of bounds, which grows with the lengths and not with the score.
+        kth = rows[last]
+        needed[kth] = scores[last] - 1e-6 - 1e-9 * query_lengths[kth] * lengths[0]
         rows, near, scores = rows[place < k], near[place < k], scores[place < k]
     return rows, near, scores
 
@@ -93,7 +113,7 @@ def _best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarr
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The ``k`` largest inner products of each query with all vectors but the one of its own id.
 
-    Both tables have id (long) and vector (array<int>). Returns query_id, rank from 1, vec_id and score (long); equal
+    Both tables have id (long) and vector (array<long>). Returns query_id, rank from 1, vec_id and score (long); equal
     scores go to the smaller id, and a query has fewer rows if there are fewer vectors. NULL vectors take no part;
     shorter vectors count as filled up with zeros; repeated vectors count each and a repeated query once; empty tables
     give an empty result.
@@ -101,7 +121,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
     Vectors and queries are dealt into blocks of bounded size by hashed id, and each block of queries meets each block
     of vectors in a task of its own. There the vectors are passed by falling length. A vector's score is bounded by
     the partial sum over the leading rotated axes plus the product of the residual lengths; only vectors whose bound
-    reaches some query's k-th best score are multiplied out, in whole numbers.
+    reaches some query's k-th best score are multiplied out, in whole numbers. Scores beyond the range of a long count as
+    its nearest end.
     """
     vectors = stored(vectors.filter(F.col("vector").isNotNull()).select("id", "vector"), "search")
     queries = stored(queries.filter(F.col("vector").isNotNull()).select("id", "vector").dropDuplicates(["id"]), "search")
@@ -116,12 +137,15 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
         return rows.withColumn(own, block).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
 
     def search(asking: pa.Table, among: pa.Table) -> pa.Table:
-        rows, near, scores = np.empty(0, int), np.empty(0, np.int64), np.empty(0)
-        query_ids = asking["id"].to_numpy()
-        if len(asking) and len(among):
-            rows, near, scores = _best_in_block(_matrix(asking["vector"], width), query_ids, _matrix(among["vector"], width),
-                                                among["id"].to_numpy(), k, rotation, leading)
-        return pa.table({"query_id": query_ids[rows], "vec_id": near, "score": scores.astype(np.int64)})
+        found = [pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.int64())})]
+        if len(among):
+            vectors, ids = _matrix(among["vector"], width, np.int64), among["id"].to_numpy()
+            for start in range(0, len(asking), QUERIES_AT_ONCE):
+                part = asking.slice(start, QUERIES_AT_ONCE)
+                query_ids = part["id"].to_numpy()
+                rows, near, scores = _best_in_block(_matrix(part["vector"], width, np.int64), query_ids, vectors, ids, k, rotation, leading)
+                found.append(pa.table({"query_id": query_ids[rows], "vec_id": near, "score": scores}))
+        return pa.concat_tables(found)
 
     pairs = dealt(queries, "q", query_blocks, "v", vector_blocks).groupBy("q", "v").cogroup(
         dealt(vectors, "v", vector_blocks, "q", query_blocks).groupBy("q", "v"))
