@@ -7,6 +7,7 @@ wrote, so later actions start from the written files rather than recomputing the
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from ledgerline import schema as S
 from ledgerline.operators import admission, changes, integrity, merge, stock
 from ledgerline.operators.edits import Edit, edit_lines
+from ledgerline.operators.recurring import issue_again
 from ledgerline.plans import billing, publish, reports, sales
 from ledgerline.session import new_run_dir
-from ledgerline.sources import dumps, scripts
+from ledgerline.sources import dumps, scripts, statements
 from ledgerline.sources.tables import Tables, scan_typed_table as scan_tables, write_and_read
 
 
@@ -303,13 +305,21 @@ def check_change_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.check_change_images(t.invoice_lines, t.line_changes)
 
 
-def edit_lines_by_condition(spark: SparkSession, tables_dir: str, statements: Sequence[Edit] = DEFAULT_EDITS) -> DataFrame:
+def edit_lines_by_condition(spark: SparkSession, tables_dir: str, edits: Sequence[Edit] = DEFAULT_EDITS) -> DataFrame:
     """Edit the stored lines by condition under the line rules; write lines, stock and verdicts, return the verdicts."""
     t = Tables(spark, tables_dir)
-    verdicts, _, _ = edit_lines(t.invoice_lines, t.articles, statements, new_run_dir(spark, "edit_lines_by_condition"))
+    verdicts, _, _ = edit_lines(t.invoice_lines, t.articles, edits, new_run_dir(spark, "edit_lines_by_condition"))
     return verdicts.drop("error_message")
 
 
+def issue_recurring_invoices(spark: SparkSession, tables_dir: str, year: int = 1999, month: int = 12,
+                             as_of: dt.date | None = None) -> DataFrame:
+    """Issue a month's invoices again, dated ``as_of`` (default: today in UTC); write the new tables, return the new lines."""
+    t = Tables(spark, tables_dir)
+    return issue_again(t.invoices, t.invoice_lines, t.customers, t.articles, new_run_dir(spark, "issue_recurring_invoices"),
+                       year, month, as_of)
+
+
 def run_invoice_merge(t: Tables, run: str) -> DataFrame:
     """Judge and merge the invoice change log; write rejects and the merged table (partitioned by year)."""
     merged, rejected = merge.apply_invoice_changes(t.invoices, t.invoice_changes, t.customers, t.invoice_lines)
@@ -374,6 +384,26 @@ def load_script_folder(spark: SparkSession, folder: str, tables: dict[str, tuple
         F.when(loaded, F.col("key_text")).alias("key_text"), "status")
 
 
+def load_multiline_scripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a folder of SQL scripts whose statements may span lines and carry comments.
+
+    Writes each table's accepted rows and the rejected statements with script, position and reason; returns a row for each
+    statement with the loaded row as text.
+    """
+    run = new_run_dir(spark, "load_multiline_scripts")
+    found = statements.split_statements(scripts.read_script_lines(spark, folder, run), run)
+    verdicts, accepted = dumps.load_dumps(found, f"{run}/work")
+    verdicts = write_and_read(verdicts, f"{run}/verdicts", "status")
+    verdicts.filter(F.col("status") == "rejected").select(
+        "script", F.col("line_number").alias("statement_number"), "reason").write.parquet(f"{run}/rejected_statements")
+    for table, rows in accepted.items():
+        rows.write.mode("errorifexists").parquet(f"{run}/tables/{table}.parquet")
+    loaded = dumps.loaded_rows(spark, f"{run}/work")
+    return verdicts.join(loaded, ["script", "line_number"], "left").select(
+        "script", F.col("line_number").alias("statement_number"), "status",
+        F.when(F.col("status") == "accepted", F.col("table_name")).alias("table_name"), "row_values")
+
+
 def publish_validated_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     frames = {name: t.read(name) for name in S.MODEL_TABLES}

@@ -17,7 +17,7 @@ Every non-skipped line gets exactly one verdict: ``accepted``, or ``rejected`` w
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline import schema as S
@@ -264,3 +264,14 @@ def loaded_keys(spark: SparkSession, work_dir: str) -> DataFrame:
         one = rows.select("script", "line_number", F.concat_ws("|", *(F.col(k).cast("string") for k in S.PRIMARY_KEYS[table])).alias("key_text"))
         keys = one if keys is None else keys.unionByName(one)
     return keys
+
+
+def loaded_rows(spark: SparkSession, work_dir: str) -> DataFrame:
+    """(script, line_number, row_values) of every statement that ``load_dumps`` accepted with this ``work_dir``: the typed
+    row as text, in the order of the declared columns."""
+    rows = None
+    for table in S.MODEL_TABLES:
+        loaded = spark.read.parquet(f"{work_dir}/converted/{table}").filter(F.col("reason").isNull())
+        one = loaded.select("script", "line_number", F.array(*(F.col(c).cast("string") for c in S.SCHEMAS[table].fieldNames())).alias("row_values"))
+        rows = one if rows is None else rows.unionByName(one)
+    return rows
