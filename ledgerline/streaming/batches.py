@@ -35,6 +35,11 @@ def _folder(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, folder = _folder(spark, path)
+    return fs.exists(folder)
+
+
 def commits(spark: SparkSession, out: str) -> list[Commit]:
     """The commit log of ``out``, oldest first."""
     fs, log = _folder(spark, f"{out}/commits")

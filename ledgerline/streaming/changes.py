@@ -4,9 +4,9 @@ Change logs arrive at least once and partly out of order: a ``seq`` may be deliv
 larger ones. Every job below is written so that its final output does not depend on how rows are split into
 micro-batches, on their arrival order, or on a stop and restart between batches:
 
-* de-duplication is Spark's streaming ``dropDuplicates`` on ``seq`` (its state lives in the checkpoint);
+* de-duplicated logs use Spark's streaming ``dropDuplicates`` on ``seq`` (its state lives in the checkpoint);
 * per-change verdicts that depend only on static tables are stream-static joins, appended once per seq;
-* order-free sums are a streaming aggregation in update mode;
+* order-free sums look up the changes seen before by commit day and keep no streaming state (``totals``);
 * merges and ordered admission run in ``foreachBatch`` with exactly-once batch output (``batches``) and keep
   their own state as written tables, so a restart resumes from the last committed batch.
 
@@ -37,7 +37,7 @@ from ledgerline.functions.dates import utc_date
 from ledgerline.functions.folds import arrival_order_admission
 from ledgerline.operators.stock import change_article, stock_delta
 from ledgerline.sources.tables import nullable, write_and_read
-from ledgerline.streaming import batches
+from ledgerline.streaming import batches, totals
 from ledgerline.streaming.current import apply_to_current, read_current
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -83,51 +83,30 @@ def start_validate_invoices(stream: DataFrame, customers: DataFrame, out: str, c
 
 # --- order-free stock balance ------------------------------------------------------------------------------------
 
-BALANCE_SCHEMA = T.StructType([T.StructField("article_id", T.StringType()), T.StructField("stock", T.LongType())])
+MOVED_SCHEMA = T.StructType([T.StructField("article_id", T.StringType()), T.StructField("moved", T.LongType()),
+                             T.StructField("null_moves", T.LongType())])
 
 
 def start_stock_balance(stream: DataFrame, articles: DataFrame, out: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Keep a stock table with every article's balance; each micro-batch updates the articles that it changed.
+    """Keep what the changes of an accepted log moved of each article (``stock_balances`` adds the opening stock).
 
-    The moves of an accepted log are order-free, so a streaming aggregation (partial aggregation before the
-    shuffle, state per article in the checkpoint) gives each changed article's running total. The batch puts opening
-    stock plus total in place of the article's row and writes the table anew: one row for each article.
+    Each micro-batch writes the articles that it moved (see ``totals``).
     """
-    known = articles.select("article_id")
-    moves = stream.dropDuplicates(["seq"]).select(change_article().alias("article_id"), stock_delta().alias("delta"))
-    totals = moves.join(known, "article_id").groupBy("article_id").agg(
-        F.sum("delta").cast("long").alias("moved"), F.count_if(F.col("delta").isNull()).cast("long").alias("null_moves")
-    )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        log = batches.commits(spark, out)
-        attempt = batches.new_attempt()
-        # Written out first, as the state of a batch is only kept if all its partitions are read.
-        batch = write_and_read(batch, f"{out}/totals/{attempt}")
-        if log and log[-1].batch_id >= batch_id:
-            return
-        balance = F.when(F.col("null_moves") == 0, F.col("opening") + F.coalesce(F.col("moved"), F.lit(0)))
-        table = stock_balances(spark, articles, out).join(
-            articles.select("article_id", F.col("stock").cast("long").alias("opening")), "article_id"
-        ).join(batch, "article_id", "left")
-        table.select("article_id", F.when(F.col("null_moves").isNull(), F.col("stock")).otherwise(balance).alias("stock")
-                     ).write.parquet(f"{out}/stock/{attempt}")
-        batches.commit(spark, out, log, batch_id, attempt)
+    def moves(changes: DataFrame) -> DataFrame:
+        moved = changes.select(change_article().alias("article_id"), stock_delta().cast("long").alias("moved"))
+        known = moved.join(articles.select("article_id"), "article_id", "left_semi")
+        return known.withColumn("null_moves", F.col("moved").isNull().cast("long"))
 
-    return (
-        totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert).trigger(**(trigger or AVAILABLE_NOW)).start()
-    )
+    return totals.start_totals(stream, moves, ["article_id"], MOVED_SCHEMA, out, checkpoint, trigger or AVAILABLE_NOW)
 
 
 def stock_balances(spark: SparkSession, articles: DataFrame, out: str) -> DataFrame:
-    """The stock table as it stands; the opening stock before the first micro-batch."""
-    log = batches.commits(spark, out)
-    if not log:
-        return articles.select("article_id", F.col("stock").cast("long").alias("stock"))
-    return batches.read_attempts(spark, f"{out}/stock", log[-1:], BALANCE_SCHEMA)
+    """Every article's stock as it stands; NULL once a quantity that moved it is NULL."""
+    moved = totals.read_totals(spark, out, ["article_id"], MOVED_SCHEMA)
+    balance = F.when(F.coalesce("null_moves", F.lit(0)) == 0, F.col("stock").cast("long") + F.coalesce("moved", F.lit(0)))
+    return articles.select("article_id", "stock").join(moved, "article_id", "left").select("article_id", balance.alias("stock"))
 
 
 # --- daily article sales -----------------------------------------------------------------------------------------
@@ -137,40 +116,24 @@ SALES_SCHEMA = T.StructType([
     T.StructField("net_value", T.DecimalType(38, 1))])
 
 
-def start_daily_sales(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep net units and value per article and day; every change counts once, whatever its validity or order.
-
-    A change adds its new image and takes back its old one. The running totals are state of the stream; each micro-batch
-    writes those that it changed, and the last one written for a day and article stands (``daily_sales``).
-    """
-    images = stream.dropDuplicates(["seq"]).select(utc_date("changed_at").alias("day"), F.explode(F.array(
+def _sold(changes: DataFrame) -> DataFrame:
+    """Units and value that each change adds to its day with its new image and takes back with its old one."""
+    images = changes.select(utc_date("changed_at").alias("day"), F.explode(F.array(
         F.struct(F.lit(1).alias("sign"), F.col("new").alias("image")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("image"))
     )).alias("moved")).select("day", "moved.*").filter(F.col("image").isNotNull())
     units = F.col("sign") * F.col("image.quantity")
-    totals = images.groupBy("day", F.col("image.article_id").alias("article_id")).agg(
-        F.coalesce(F.sum(units), F.lit(0)).cast("long").alias("net_units"),
-        F.coalesce(F.sum(units * F.col("image.unit_price")), F.lit(0)).cast("decimal(38,1)").alias("net_value"))
+    return images.select("day", F.col("image.article_id").alias("article_id"), units.cast("long").alias("net_units"),
+                         (units * F.col("image.unit_price")).alias("net_value"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        log = batches.commits(spark, out)
-        attempt = batches.new_attempt()
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(f"{out}/sales/{attempt}")
-        if not log or log[-1].batch_id < batch_id:
-            batches.commit(spark, out, log, batch_id, attempt)
 
-    return (
-        totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert).trigger(**(trigger or AVAILABLE_NOW)).start()
-    )
+def start_daily_sales(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep net units and value per article and day; every change counts once, whatever its validity or order."""
+    return totals.start_totals(stream, _sold, ["day", "article_id"], SALES_SCHEMA, out, checkpoint, trigger or AVAILABLE_NOW)
 
 
 def daily_sales(spark: SparkSession, out: str) -> DataFrame:
     """The sales table as it stands."""
-    schema = T.StructType([*SALES_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-    written = batches.read_attempts(spark, f"{out}/sales", batches.commits(spark, out), schema)
-    last = written.groupBy("day", "article_id").agg(F.max_by(F.struct("net_units", "net_value"), "batch_id").alias("last"))
-    return last.select("day", "article_id", "last.*")
+    return totals.read_totals(spark, out, ["day", "article_id"], SALES_SCHEMA)
 
 
 # --- invoice header merge ----------------------------------------------------------------------------------------

@@ -3,9 +3,11 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from helpers import BASE_TIME, brute_force_admission, change, frame, image
 from ledgerline import schema as S
 from ledgerline.operators import merge
+from ledgerline.streaming import batches, totals
 from ledgerline.streaming import changes as SC
 
 ARTICLES = [("A", "X", Decimal("1.0"), 10, 1), ("B", "Y", Decimal("1.0"), 4, 1), ("C", "Z", Decimal("1.0"), None, 1)]
@@ -194,3 +196,25 @@ def test_deduplicated_header_changes(spark, tmp_path):
     stream = spark.readStream.schema(S.INVOICE_CHANGES).parquet(f"{tmp_path}/source")
     SC.start_dedupe(stream, f"{tmp_path}/out", f"{tmp_path}/ckpt").awaitTermination()
     assert sorted(r.seq for r in spark.read.parquet(f"{tmp_path}/out").collect()) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("whole_every", [2, 16])
+def test_sums_count_late_and_repeated_changes_once(spark, tmp_path, monkeypatch, whole_every):
+    monkeypatch.setattr(totals, "WRITTEN_WHOLE_EVERY", whole_every)
+    days = [BASE_TIME + dt.timedelta(days=d) for d in range(4)]
+    log = [change(i, "insert", new=image(i, "AB"[i % 2]), at=days[i // 5]) for i in range(1, 20)]
+    # The second day's changes come last, and each micro-batch repeats one of every earlier day.
+    parts = [log[:4], log[9:14] + log[:1], log[14:] + log[1:2] + log[10:11], log[4:9] + log[:9] + log[12:15], log[5:6]]
+    arts, out = frame(spark, "articles", [("A", "X", None, 900, 1), ("B", "Y", None, 900, 1), ("C", "Z", None, 5, 1)]), str(tmp_path / "out")
+    for i, part in enumerate(parts):
+        frame(spark, "line_changes", part).coalesce(1).write.parquet(f"{tmp_path}/source/chunk-{i}")
+        stream = spark.readStream.schema(S.LINE_CHANGES).parquet(f"{tmp_path}/source/*")
+        SC.start_stock_balance(stream, arts, out, str(tmp_path / "ckpt")).awaitTermination()
+    expected = {"A": 900 - sum(range(2, 20, 2)), "B": 900 - sum(range(1, 20, 2)), "C": 5}
+    assert {r.article_id: r.stock for r in SC.stock_balances(spark, arts, out).collect()} == expected
+    commits = batches.commits(spark, out)
+    written = [spark.read.parquet(f"{out}/sums/{c.attempt}").count() for c in commits]
+    assert written[-1] == (2 if commits[-1].marks == (4,) else 0)  # a micro-batch of copies moves nothing
+    # A replay of the last micro-batch whose commit was lost counts its changes once.
+    replayed = totals.unseen_changes(spark, frame(spark, "line_changes", parts[3]), commits[3].batch_id, out, "again")
+    assert sorted(r.seq for r in replayed.collect()) == [5, 6, 7, 8, 9]
