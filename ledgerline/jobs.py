@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schema as S
-from ledgerline.operators import admission, changes, integrity, merge, stock
+from ledgerline.operators import admission, changes, integrity, merge, references, stock
 from ledgerline.operators.edits import Edit, edit_lines
 from ledgerline.operators.recurring import issue_again
-from ledgerline.plans import billing, publish, reports, sales
+from ledgerline.plans import billing, buyers, publish, reports, sales
 from ledgerline.session import new_run_dir
 from ledgerline.sources import dumps, scripts, statements
 from ledgerline.sources.tables import Tables, scan_typed_table as scan_tables, write_and_read
@@ -171,6 +171,11 @@ def export_invoice_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents
 
 
+def buyers_by_province_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write who bought what as bitmaps per province and quarter; return the distinct counts of every level."""
+    return buyers.buyers_by_province_quarter(Tables(spark, tables_dir), new_run_dir(spark, "buyers_by_province_quarter"))
+
+
 # --- integrity ---------------------------------------------------------------------------------------------------
 
 
@@ -182,6 +187,10 @@ def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return integrity.check_foreign_keys(Tables(spark, tables_dir))
 
 
+def reference_faults_after_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return references.reference_faults_after_changes(Tables(spark, tables_dir), new_run_dir(spark, "reference_faults_after_changes"))
+
+
 def check_value_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return integrity.check_value_rules(Tables(spark, tables_dir))
 
