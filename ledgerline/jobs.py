@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schema as S
-from ledgerline.operators import admission, changes, integrity, merge, references, stock
+from ledgerline.operators import admission, archive, changes, integrity, merge, references, stock
 from ledgerline.operators.edits import Edit, edit_lines
 from ledgerline.operators.recurring import issue_again
 from ledgerline.plans import billing, buyers, publish, reports, sales
@@ -295,6 +295,16 @@ def snapshot_as_of(spark: SparkSession, tables_dir: str, as_of_seq=None) -> Data
     return changes.snapshot_as_of(t.invoice_lines, t.line_changes, position)
 
 
+def archived_lines_as_of(spark: SparkSession, tables_dir: str, as_of_seq: int | None = None) -> DataFrame:
+    """Archive the invoice lines with their log; return the lines at ``as_of_seq`` (default: the middle of the log's seq
+    range), rebuilt from the nearest snapshot."""
+    t, run = Tables(spark, tables_dir), new_run_dir(spark, "archived_lines_as_of")
+    archive.write_line_archive(t.invoice_lines, t.line_changes, run)
+    if as_of_seq is None:
+        as_of_seq = t.line_changes.agg(F.coalesce((F.min("seq") + F.max("seq")) / 2, F.lit(0)).cast("long")).first()[0]
+    return archive.lines_at(spark, run, as_of_seq)
+
+
 def invoice_snapshot_as_of(spark: SparkSession, tables_dir: str, as_of_seq=None) -> DataFrame:
     """Invoices at ``as_of_seq`` (default: the middle of the log's seq range)."""
     t = Tables(spark, tables_dir)
