@@ -99,12 +99,20 @@ def _number_key(text: str) -> str:
     return _NOT_DIGIT.sub("", text).lstrip("0")
 
 
+def _address_key(text: str) -> str:
+    """The parts of an IP address, kept apart: 19.216.81.1 and 1.92.168.11 have the same digits."""
+    return ".".join(part.lstrip("0") or "0" for part in _NOT_DIGIT.split(text.strip(" ().-")))
+
+
 def mentions(text: str, found: list[Span]) -> list[Mention]:
     """The pattern spans, other long numbers, and repeats of the names of found addresses, by start."""
     taken = sorted((start, end) for start, _, end in found)
-    out, names = [], set()
+    out, names, addresses = [], set(), set()
     for start, kind, end in found:
-        key = text[start:text.index("@", start)].lower() if kind == 0 else _number_key(text[start:end])
+        place = text[start:end]
+        key = place[:place.index("@")].lower() if kind == 0 else _address_key(place) if kind == 1 else _number_key(place)
+        if kind == 1:
+            addresses.add(key)
         out.append(Mention(start, end, kind + 1, _feature(text[start:end]), key))
         if kind == 0 and len(key) >= 5 and not key.isalpha():
             names.add(key)
@@ -119,7 +127,11 @@ def mentions(text: str, found: list[Span]) -> list[Mention]:
             at += 1
         if start >= last and (at == len(taken) or taken[at][0] >= end):
             place = text[start:end]
-            out.append(Mention(start, end, None, _feature(place), place.lower() if not place[0].isdigit() or place.lower() in names else _number_key(place)))
+            if not place[0].isdigit() or place.lower() in names:
+                key = place.lower()
+            else:
+                key = parts if (parts := _address_key(place)) in addresses else _number_key(place)
+            out.append(Mention(start, end, None, _feature(place), key))
             last = end
     return sorted(out, key=lambda m: m.start)
 

@@ -76,3 +76,10 @@ def test_field_is_fitted_on_all_documents(spark):
         F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "ring +49 30 1234567 now").otherwise("host 192.168.100.20 up").alias("text"))
     field, plain = fit_field(documents), SkipChainField.fit([("number11", 4, 10_000), ("number11", 2, 20_000)], [])
     assert np.allclose(field.unary["number11"], plain.unary["number11"], rtol=0, atol=1e-12)
+
+
+def test_addresses_repeat_only_part_by_part():
+    text = "host 192.168.1.1 is down; order 19216811 and lot 19.21.6811 are not it, 192-168-1-1 and 192 168 01 001 are."
+    found, added = personal_spans(text, SkipChainField.fit([], []))
+    assert [text[start:end] for start, _, end in found] == ["192.168.1.1"]
+    assert [(KINDS[kind], text[start:end]) for start, kind, end in added] == [("ip", "192-168-1-1"), ("ip", "192 168 01 001")]
