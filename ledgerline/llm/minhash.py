@@ -112,17 +112,17 @@ def near_duplicate_links(documents: DataFrame, id_column: str = "doc_id", text_c
             yield pa.array([np.unique(shingle_hashes(t.as_py(), shingle_words)).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
     rows = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    members = stored(rows.select("id", F.sha2("text", 256).alias("digest")), "minhash")
-    firsts = members.groupBy("digest").agg(F.min("id").alias("text_id"))
-    members = members.join(firsts, "digest").select("id", "text_id")
-    texts = stored(rows.join(firsts.select(F.col("text_id").alias("id")), "id").dropDuplicates(["id"])
-                   .select("id", signature_column("text", shingle_words).alias("signature"), shingles(F.col("text").cast("binary")).alias("shingles"))
-                   .filter(F.size("shingles") > 0), "minhash")
+    members = stored(rows.select("id", F.sha2("text", 256).alias("digest"), signature_column("text", shingle_words).alias("signature")), "minhash")
+    texts = stored(members.groupBy("digest").agg(F.min("id").alias("id"), F.min("signature").alias("signature")), "minhash")
+    members = members.select("id", "digest").join(texts.select("digest", F.col("id").alias("text_id")), "digest").select("id", "text_id")
+    texts = texts.filter(F.col("signature") != F.lit(signature(b"")))
     width = 2 * PERMUTATIONS // BANDS
     bands = texts.select("id", F.posexplode(F.array(*(F.substring("signature", 1 + i * width, width) for i in range(BANDS)))).alias("band", "values"))
     left, right = bands.withColumnRenamed("id", "left"), bands.withColumnRenamed("id", "right")
-    pairs = left.join(right, ["band", "values"]).filter("left < right").select("left", "right").distinct()
-    sets = texts.select("id", "shingles")
+    pairs = stored(left.join(right, ["band", "values"]).filter("left < right").select("left", "right").distinct(), "minhash")
+    # Only texts with a candidate are read again for their shingles.
+    paired = stored(pairs.select(F.explode(F.array("left", "right")).alias("id")).distinct(), "minhash")
+    sets = stored(rows.join(paired, "id").dropDuplicates(["id"]).select("id", shingles(F.col("text").cast("binary")).alias("shingles")), "minhash")
     both = (pairs.join(sets.withColumnsRenamed({"id": "left", "shingles": "a"}), "left")
             .join(sets.withColumnsRenamed({"id": "right", "shingles": "b"}), "right"))
     shared = F.size(F.array_intersect("a", "b"))
