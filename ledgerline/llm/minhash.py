@@ -96,44 +96,81 @@ def likeness_column(left: Column | str, right: Column | str) -> Column:
     return likeness(left, right)
 
 
-def near_duplicate_links(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                         min_similarity: float = MIN_SIMILARITY, shingle_words: int = SHINGLE_WORDS) -> tuple[DataFrame, DataFrame]:
-    """Links between different texts whose shingle sets have at least the given Jaccard similarity, and who has which text.
+def _distinct_texts(rows: DataFrame, shingle_words: int) -> tuple[DataFrame, DataFrame]:
+    """Of rows (id, text): each different text with words as (id, signature), its smallest id, and who has which (id, text_id)."""
+    members = stored(rows.select("id", F.sha2("text", 256).alias("digest"), signature_column("text", shingle_words).alias("signature")), "minhash")
+    texts = stored(members.groupBy("digest").agg(F.min("id").alias("id"), F.min("signature").alias("signature")), "minhash")
+    members = members.select("id", "digest").join(texts.select("digest", F.col("id").alias("text_id")), "digest").select("id", "text_id")
+    return texts.filter(F.col("signature") != F.lit(signature(b""))).select("id", "signature"), members
 
-    Returns (links, members): links has left, right (the smallest ids of two texts) and similarity; members has the id
-    of every input row and ``text_id``, the smallest id with the same text. Copies are thus never expanded into pairs.
-    Candidates share one of the signature's bands; their whole shingle sets are then compared. NULL and empty texts
-    are one text, linked to no other.
-    """
+
+def _bands(texts: DataFrame) -> DataFrame:
+    width = 2 * PERMUTATIONS // BANDS
+    bands = F.array(*(F.substring("signature", 1 + i * width, width) for i in range(BANDS)))
+    return texts.select("id", F.posexplode(bands).alias("band", "values"))
+
+
+def _similar(pairs: DataFrame, rows: DataFrame, min_similarity: float, shingle_words: int) -> DataFrame:
+    """The pairs (left, right) whose whole shingle sets are similar enough. Only texts with a partner are read again."""
 
     @F.arrow_udf("array<long>")
     def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.array([np.unique(shingle_hashes(t.as_py(), shingle_words)).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
-    rows = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    members = stored(rows.select("id", F.sha2("text", 256).alias("digest"), signature_column("text", shingle_words).alias("signature")), "minhash")
-    texts = stored(members.groupBy("digest").agg(F.min("id").alias("id"), F.min("signature").alias("signature")), "minhash")
-    members = members.select("id", "digest").join(texts.select("digest", F.col("id").alias("text_id")), "digest").select("id", "text_id")
-    texts = texts.filter(F.col("signature") != F.lit(signature(b"")))
-    width = 2 * PERMUTATIONS // BANDS
-    bands = texts.select("id", F.posexplode(F.array(*(F.substring("signature", 1 + i * width, width) for i in range(BANDS)))).alias("band", "values"))
-    left, right = bands.withColumnRenamed("id", "left"), bands.withColumnRenamed("id", "right")
-    pairs = stored(left.join(right, ["band", "values"]).filter("left < right").select("left", "right").distinct(), "minhash")
-    # Only texts with a candidate are read again for their shingles.
-    paired = stored(pairs.select(F.explode(F.array("left", "right")).alias("id")).distinct(), "minhash")
+    pairs = stored(pairs.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")).distinct(), "minhash")
+    paired = stored(pairs.select("left").union(pairs.select("right")).distinct().toDF("id"), "minhash")
     sets = stored(rows.join(paired, "id").dropDuplicates(["id"]).select("id", shingles(F.col("text").cast("binary")).alias("shingles")), "minhash")
     both = (pairs.join(sets.withColumnsRenamed({"id": "left", "shingles": "a"}), "left")
             .join(sets.withColumnsRenamed({"id": "right", "shingles": "b"}), "right"))
     shared = F.size(F.array_intersect("a", "b"))
     links = both.select("left", "right", (shared / (F.size("a") + F.size("b") - shared)).alias("similarity"))
-    return links.filter(F.col("similarity") >= min_similarity), members
+    return links.filter(F.col("similarity") >= min_similarity)
+
+
+def _rows(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+
+
+def near_duplicate_links(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                         min_similarity: float = MIN_SIMILARITY, shingle_words: int = SHINGLE_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Links between different texts whose shingle sets have at least the given Jaccard similarity, and who has which text.
+
+    Returns (links, members): links has left, right (the smallest ids of two texts) and similarity; members has the id
+    of every input row and ``text_id``, the smallest id with the same text. Copies are thus never expanded into pairs, but
+    the links within a group of different texts are as many as its pairs; ``near_duplicate_groups`` needs far fewer.
+    Candidates share one of the signature's bands; their whole shingle sets are then compared. NULL and empty texts
+    are one text, linked to no other.
+    """
+    rows = _rows(documents, id_column, text_column)
+    texts, members = _distinct_texts(rows, shingle_words)
+    left, right = (_bands(texts).withColumnRenamed("id", side) for side in ("left", "right"))
+    return _similar(left.join(right, ["band", "values"]).filter("left < right"), rows, min_similarity, shingle_words), members
 
 
 def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                           min_similarity: float = MIN_SIMILARITY, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """One row for each input row: the id column and ``component_id``, the smallest id of its group of near duplicates."""
-    links, members = near_duplicate_links(documents, id_column, text_column, min_similarity, shingle_words)
-    groups = connected_components(links.select("left", "right")).withColumnRenamed("node", "text_id")
+    """One row for each input row: the id column and ``component_id``, the smallest id of its group of near duplicates.
+
+    The groups are those of all links, without making the links inside a group. Texts that share a band are first compared
+    with one of them, the band's head. Then only texts that are still in another group than their head are compared with
+    the others of their band, except those of their own group. Any link between two groups has such a text at one end.
+    """
+    rows = _rows(documents, id_column, text_column)
+    texts, members = _distinct_texts(rows, shingle_words)
+    # A few orders of the ids, so that one odd text does not head all bands of a group.
+    place = F.xxhash64(F.col("band") % 4, "id")
+    bands, key = _bands(texts), ["band", "values"]
+    heads = bands.groupBy(*key).agg(F.min_by("id", place).alias("left"), F.count("*").alias("n")).filter("n > 1")
+    links = stored(_similar(bands.join(heads, key).filter("id != left").select("left", F.col("id").alias("right")),
+                            rows, min_similarity, shingle_words).select("left", "right"), "minhash")
+    groups = connected_components(links).withColumnRenamed("node", "id")
+    grouped = stored(bands.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "minhash")
+    mixed = grouped.groupBy(*key).agg(
+        F.min_by("component", place).alias("main"), (F.min("component") != F.max("component")).alias("mixed")).filter("mixed")
+    apart = grouped.join(mixed, key).filter("component != main").select(*key, F.col("id").alias("left"), F.col("component").alias("other"))
+    across = apart.join(grouped.withColumnRenamed("id", "right"), key).filter("component != other").select("left", "right")
+    links = links.union(_similar(across, rows, min_similarity, shingle_words).select("left", "right"))
+    groups = connected_components(links).withColumnRenamed("node", "text_id")
     return members.join(groups, "text_id", "left").select(
         F.col("id").alias(id_column), F.coalesce("component", "text_id").alias("component_id"))

@@ -51,3 +51,24 @@ def test_links_are_complete(spark, texts):
     groups = {r.doc_id: r.component_id for r in near_duplicate_groups(documents).collect()}
     assert groups[900] == groups[100] == 100 and groups[5] == 4 and groups[2] == 1
     assert near_duplicate_groups(documents.limit(0)).count() == 0
+
+
+def test_groups_are_those_of_all_links(spark):
+    """Chains of edits, whose ends are no longer alike, and texts that share half their words with a group."""
+    rng, texts = random.Random(5), {}
+    for chain in range(6):
+        words = [str(rng.randrange(10_000)) for _ in range(120)]
+        for step in range(25):
+            texts[len(texts) * 7 % 1009] = " ".join(words)
+            if step % 5 == 4:
+                texts[len(texts) * 7 % 1009] = " ".join(words[:90] + [str(rng.randrange(10_000)) for _ in range(30)])
+            at = rng.randrange(120)
+            words[at:at + 3] = [str(rng.randrange(10_000)) for _ in words[at:at + 3]]
+    group = {i: i for i in texts}
+    for a in texts:
+        for b in texts:
+            if a < b and group[a] != group[b] and similarity(texts[a], texts[b]) >= 0.8:
+                low, high = sorted((group[a], group[b]))
+                group = {i: low if g == high else g for i, g in group.items()}
+    got = near_duplicate_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in got.collect()} == group and len(set(group.values())) > 6
