@@ -84,8 +84,8 @@ def count_phrases(tokens: list[bytes], starting: int, max_words: int) -> Phrases
     """Phrases that begin at one of the first ``starting`` tokens and cross no full stop; the empty one counts the words."""
     words, place = _sorted_words(pa.array([b".", *tokens], pa.binary()))
     stop, place = place[0], place[1:]
-    codes = np.concatenate([place + (place < stop), np.full(max_words, stop)]).astype(np.int32)  # a symbol is a place from 1, less the stop's
-    codes[codes == stop] = 0
+    symbols = np.where(place == stop, 0, place + (place < stop))  # a symbol is a place from 1, less the stop's
+    codes = np.concatenate([symbols, np.zeros(max_words, np.int32)]).astype(np.int32)
     begins = np.flatnonzero(codes[:starting])
     columns, rows = [np.zeros((max_words, 1), np.int32)], begins
     for size in range(1, max_words + 1):

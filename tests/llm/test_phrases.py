@@ -69,6 +69,13 @@ def test_automata_hold_count_and_unite_phrases():
     assert counts.tolist()[:-2] == [*expected.values(), expected[asked[-4]], 0] and counts[-1] == 0
 
 
+def test_words_that_sort_right_before_the_full_stop_count():
+    found = count_phrases([b"a", b"-", b"b", b".", b"-"], 5, 2)
+    words = found.words.to_pylist()
+    counts = {tuple(words[s - 1] for s in column if s): int(c) for column, c in zip(found.symbols.T, found.counts)}
+    assert counts == {(): 4, (b"a",): 1, (b"-",): 2, (b"b",): 1, (b"a", b"-"): 1, (b"-", b"b"): 1}
+
+
 def test_wide_rows_sort_like_packed_ones():
     rng = np.random.default_rng(1)
     columns = [rng.integers(0, 3, 200) for _ in range(3)]
