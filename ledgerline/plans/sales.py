@@ -158,24 +158,31 @@ def _nulls_last(*columns: str) -> list[Column]:
 def invoice_documents(t: Tables) -> DataFrame:
     """Every invoice as one document: its customer, its lines in order with description and net amount, its total.
 
-    Exact repeated rows count once. Lines are collected per header row, which has few of them.
+    Exact repeated rows count once. Lines are collected per invoice, which has few of them, and priced inside the list
+    with the percentages of each header row, so they are shuffled by invoice only once and lists never.
     """
-    headers = t.invoices.select("invoice_id", "invoice_date", "customer_id", "vat_pct", "invoice_discount_pct").distinct()
     people = t.customers.select("customer_id", "customer_name", "address", "postal_code", "town_id").join(
         t.towns.select("town_id", "town_name"), "town_id", "left").drop("town_id")
-    key = [F.col("invoice_id"), *(F.col(c) for c in ("invoice_date", "customer_id", "vat_pct", "invoice_discount_pct"))]
-    lines = t.invoice_lines.distinct().join(t.articles.select("article_id", "description"), "article_id", "left")
-    priced = lines.join(headers, "invoice_id").withColumn("net_amount", net_amount())
+    headers = t.invoices.select("invoice_id", "invoice_date", "customer_id", "vat_pct", "invoice_discount_pct")
+    headers = headers.join(people, "customer_id", "left").repartition("invoice_id").distinct()
+    described = t.invoice_lines.join(t.articles.select("article_id", "description"), "article_id", "left")
     order = _nulls_last("line_no", "quantity", "article_id", "unit_price", "line_discount_pct")
-    line = F.struct("line_no", "article_id", "description", "quantity", "unit_price", "line_discount_pct", "net_amount")
-    placed = F.array_sort(F.collect_list(F.struct(*(c.alias(f"o{i}") for i, c in enumerate(order)), line.alias("line"))))
-    documents = priced.groupBy(*key).agg(F.transform(placed, lambda x: x["line"]).alias("lines"), F.sum("net_amount").cast(MONEY).alias("net_total"))
-    names = ["invoice_id", "invoice_date", "customer_id", "vat_pct", "invoice_discount_pct"]
-    found = documents.select(*(F.col(c).alias(f"of_{c}") for c in names), "lines", "net_total")
-    same = F.lit(True)
-    for c in names:
-        same = same & F.col(c).eqNullSafe(F.col(f"of_{c}"))
+    columns = ["line_no", "article_id", "description", "quantity", "unit_price", "line_discount_pct"]
+    placed = F.array_sort(F.collect_list(F.struct(*(c.alias(f"o{i}") for i, c in enumerate(order)), F.struct(*columns).alias("line"))))
+    found = described.repartition("invoice_id").distinct().groupBy("invoice_id").agg(placed.alias("placed"))
+
+    def priced(x: Column) -> Column:
+        line = x["line"]
+        net = net_amount(line["quantity"], line["unit_price"], line["line_discount_pct"])
+        return F.struct(*(line[c].alias(c) for c in columns), net.alias("net_amount"))
+
+    def added(total: Column, line: Column) -> Column:
+        more = (F.coalesce(total, F.lit(0).cast(MONEY)) + line["net_amount"]).cast(MONEY)
+        return F.when(line["net_amount"].isNull(), total).otherwise(more)
+
+    documents = headers.join(found, "invoice_id", "left").withColumn("lines", F.transform("placed", priced))
     none = F.array().cast(documents.schema["lines"].dataType)
-    return headers.join(found, same, "left").join(people, "customer_id", "left").select(
+    return documents.select(
         "invoice_id", "invoice_date", "customer_id", "customer_name", "address", "postal_code", "town_name", "vat_pct",
-        "invoice_discount_pct", F.coalesce("lines", none).alias("lines"), "net_total")
+        "invoice_discount_pct", F.coalesce("lines", none).alias("lines"),
+        F.aggregate("lines", F.lit(None).cast(MONEY), added).alias("net_total"))

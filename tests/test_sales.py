@@ -82,3 +82,9 @@ def test_script_folder_with_own_names(spark, tmp_path):
     assert sorted(tuple(r) for r in got if r.script == "a b.sql") == [
         ("a b.sql", 3 * i + 1, "provinces", f"{i:02d}", "accepted") for i in range(40)]
     assert [(r.table_name, r.key_text, r.status) for r in got if r.script == "c.sql"] == [(None, None, "rejected")] * 3
+
+
+def test_exported_documents_are_compressed(spark, tables_dirs, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "new_run_dir", lambda *_: str(tmp_path))
+    documents = jobs.export_invoice_documents(spark, tables_dirs[0])
+    assert list(tmp_path.glob("json/*.json.gz")) and spark.read.json(str(tmp_path / "json")).count() == documents.count()
