@@ -1,8 +1,8 @@
 """How change logs affect the references between tables, found from the changes and the rows they concern.
 
 A reference breaks from either side: a child row arrives or changes, or its parent goes. Both sides give the values whose
-orphans may differ. Only stored rows that hold such a value, or whose key was changed, are compared; all others are
-passed over by the scan's joins and never shuffled, sorted or counted.
+orphans may differ. Stored rows are counted by value before they meet those values, so that a value that very many rows
+hold, such as a popular article, never gathers its rows in one task.
 """
 
 from __future__ import annotations
@@ -24,14 +24,15 @@ def changed_orphans(stored: DataFrame, last: DataFrame, keys: list[str], column:
     Parents are keyed by a column of the same name. Stored rows that repeat exactly count once; NULL references pass.
     """
     known = F.col(column).isNotNull()
-    gone = stored.filter(known).join(last.select(*keys), keys, "left_semi").distinct().select(column, F.lit(-1).alias("step"))
+    rows = stored.repartition(*keys).distinct().filter(known)
+    gone = rows.join(last.select(*keys), keys, "left_semi").select(column, F.lit(-1).alias("step"))
     come = last.filter(known & (F.col("op") != DELETE)).select(column, F.lit(1).alias("step"))
     moved = gone.unionByName(come).groupBy(column).agg(F.sum("step").alias("step")).filter(F.col("step") != 0)
     if last_parents is None:
         moved = moved.withColumn("stays", F.lit(None).cast("boolean"))
     else:
         moved = moved.join(last_parents.select(column, (F.col("op") != DELETE).alias("stays")), column, "full")
-    held = stored.join(moved.select(column), column, "left_semi").distinct().groupBy(column).agg(F.count(F.lit(1)).alias("held"))
+    held = rows.groupBy(column).agg(F.count(F.lit(1)).alias("held"))
     present = parents.select(column).join(moved.select(column), column, "left_semi").distinct().withColumn("present", F.lit(True))
     both = moved.join(held, column, "left").join(present, column, "left")
     had_parent = F.coalesce("present", F.lit(False))
