@@ -13,16 +13,14 @@ from ledgerline.sources.tables import Tables, write_and_read
 def enriched_invoice_lines(t: Tables) -> DataFrame:
     """Every line with its header, customer, town, province and net amount; no line is lost.
 
-    Customer, town and province are first joined into one customer dimension, so the fact side takes two joins
-    (header, then customer) instead of four. The customer join carries the hot customer; AQE splits that
-    partition when it is skewed.
+    Customer, town and province are joined to the headers first, so that the lines, by far the most rows, are joined
+    and shuffled only once. The customer join carries the hot customer; AQE splits that partition when it is skewed.
     """
     headers = t.invoices.select(
         "invoice_id", "invoice_date", "customer_id", "vat_pct", "invoice_discount_pct"
     )
-    facts = t.invoice_lines.join(headers, "invoice_id", "left")
     dims = customer_geography(t).select("customer_id", "customer_name", "town_name", "province_name")
-    return facts.join(dims, "customer_id", "left").select(
+    return t.invoice_lines.join(headers.join(dims, "customer_id", "left"), "invoice_id", "left").select(
         "invoice_id",
         "line_no",
         "invoice_date",

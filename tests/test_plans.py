@@ -47,3 +47,8 @@ def test_only_the_admission_fold_leaves_the_jvm(spark, tables_dirs):
     assert "MapInArrow" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
     assert "Python" not in _plan(integrity.validate_line_article(t.line_changes, t.articles))
+
+
+def test_lines_of_the_fact_are_joined_once(spark, tables_dirs):
+    plan = billing.enriched_invoice_lines(Tables(spark, tables_dirs[0]))._jdf.queryExecution().analyzed().toString()
+    assert "invoice_id" in next(line for line in plan.splitlines() if "Join LeftOuter" in line)
