@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from helpers import BASE_TIME, brute_force_admission, change, frame, image, tables
 from ledgerline import schema as S
-from ledgerline.operators import admission, changes, merge
+from ledgerline.operators import admission, changes, merge, references
 from ledgerline.plans import publish
 from ledgerline.sources.tables import Tables
 from pyspark.sql import functions as F
@@ -154,3 +154,19 @@ def test_hot_article_that_runs_short_midway(spark):
     expected = brute_force_admission(articles, log)
     assert sorted((r.seq, r.op, r.article_id, r.error_code, r.stock_after) for r in got.collect()) == expected
     assert {v[3] for v in expected} == {None, -20003}
+
+
+def test_history_shuffles_lines_and_changes_once(spark):
+    t = tables(spark, invoice_lines=[LINE], line_changes=[change(1, "delete", 1, 1, old=image(2, "A"))])
+    history = changes.invoice_line_history(t.invoice_lines, t.line_changes)
+    assert [(r.from_seq, r.to_seq) for r in history.collect()] == [(None, 1)]
+    assert history._jdf.queryExecution().sparkPlan().toString().count("Window") == 1
+    assert "Join" not in history._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_values_are_counted_before_they_are_compared(spark):
+    t = tables(spark, invoice_lines=[LINE])
+    last = changes.last_change_per_key(changes.flatten_line_changes(t.line_changes), changes.LINE_KEYS, changes.LINE_IMAGE_COLUMNS)
+    found = references.changed_orphans(t.invoice_lines, last, changes.LINE_KEYS, "article_id", t.articles)
+    # One semi join finds the rows of changed keys, one the parents; none gathers all rows of an article.
+    assert found._jdf.queryExecution().analyzed().toString().count("Join LeftSemi") == 2
