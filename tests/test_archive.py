@@ -1,6 +1,7 @@
 """Log positions rebuilt from stored snapshots equal a replay of the whole log, and read no older segments."""
 
 from helpers import change, image, rows_of, tables
+from ledgerline.operators import archive
 from ledgerline.operators.archive import lines_at, write_line_archive
 from ledgerline.operators.changes import snapshot_as_of
 from ledgerline.sources.tables import Tables
@@ -28,3 +29,10 @@ def test_empty_tables(spark, tmp_path):
     t = tables(spark)
     write_line_archive(t.invoice_lines, t.line_changes, str(tmp_path / "none"), segments=4, per_snapshot=2)
     assert lines_at(spark, str(tmp_path / "none"), 3).count() == 0
+
+
+def test_snapshots_are_not_replayed_one_after_the_other(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "lines_at", None)
+    t = tables(spark, line_changes=[change(seq, "insert", invoice_id=seq, new=image(1, "A")) for seq in range(8)])
+    archive.write_line_archive(t.invoice_lines, t.line_changes, str(tmp_path / "once"), segments=4, per_snapshot=2)
+    assert lines_at(spark, str(tmp_path / "once"), 5).count() == 6
