@@ -37,7 +37,9 @@ def unseen_changes(spark: SparkSession, batch: DataFrame, batch_id: int, out: st
     if known:
         seen = spark.read.schema(_SEEN).parquet(*known).filter(F.col("batch_id") < batch_id)
         changes = changes.join(seen, "seq", "left_anti")
-    changes.select("seq", F.lit(batch_id).cast("long").alias("batch_id"), "day").write.mode("append").partitionBy("day").parquet(f"{out}/seen")
+    noted = changes.select("seq", F.lit(batch_id).cast("long").alias("batch_id"), "day")
+    # In ranges, a day lies in few files; else each task would write a file for each day.
+    noted.repartitionByRange("day", "seq").write.mode("append").partitionBy("day").parquet(f"{out}/seen")
     return changes
 
 

@@ -218,3 +218,11 @@ def test_sums_count_late_and_repeated_changes_once(spark, tmp_path, monkeypatch,
     # A replay of the last micro-batch whose commit was lost counts its changes once.
     replayed = totals.unseen_changes(spark, frame(spark, "line_changes", parts[3]), commits[3].batch_id, out, "again")
     assert sorted(r.seq for r in replayed.collect()) == [5, 6, 7, 8, 9]
+
+
+def test_seen_changes_lie_in_few_files(spark, tmp_path):
+    log = [change(seq, "insert", 1, seq, new=image(1, "A")) for seq in range(60)]
+    batch = frame(spark, "line_changes", log).repartition(20)
+    totals.unseen_changes(spark, batch, 0, str(tmp_path), "first")
+    folders = list(tmp_path.glob("seen/day=*"))
+    assert folders and len(list(tmp_path.glob("seen/day=*/*.parquet"))) <= len(folders) + 1
