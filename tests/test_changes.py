@@ -168,5 +168,5 @@ def test_values_are_counted_before_they_are_compared(spark):
     t = tables(spark, invoice_lines=[LINE])
     last = changes.last_change_per_key(changes.flatten_line_changes(t.line_changes), changes.LINE_KEYS, changes.LINE_IMAGE_COLUMNS)
     found = references.changed_orphans(t.invoice_lines, last, changes.LINE_KEYS, "article_id", t.articles)
-    # One semi join finds the rows of changed keys, one the parents; none gathers all rows of an article.
-    assert found._jdf.queryExecution().analyzed().toString().count("Join LeftSemi") == 2
+    # Semi joins find the rows of changed keys (a part that is used twice) and the parents; none gathers all rows of an article.
+    assert found._jdf.queryExecution().analyzed().toString().count("Join LeftSemi") == 3
