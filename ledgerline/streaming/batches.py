@@ -61,3 +61,17 @@ def read_attempts(spark: SparkSession, table: str, log: list[Commit], schema: T.
     if not log:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*(f"{table}/{c.attempt}" for c in log))
+
+
+def numbered(spark: SparkSession, out: str, name: str) -> list[int]:
+    """The numbers of the folders ``<name>=<number>`` in ``out``, in order."""
+    fs, folder = _folder(spark, out)
+    names = [entry.getPath().getName() for entry in fs.listStatus(folder)] if fs.exists(folder) else []
+    return sorted(int(n.removeprefix(f"{name}=")) for n in names if n.startswith(f"{name}="))
+
+
+def publish(spark: SparkSession, written: str, path: str) -> None:
+    """Give a finished folder the name by which readers find it."""
+    fs, source = _folder(spark, written)
+    if not fs.rename(source, _folder(spark, path)[1]):
+        raise OSError(f"{written} could not be renamed to {path}")

@@ -87,6 +87,24 @@ def test_arrival_order_stream_rejects_late_changes(spark, tmp_path):
     assert got[40] == S.OUT_OF_ORDER_CODE and got[50] == S.OUT_OF_ORDER_CODE
 
 
+def test_arrival_order_keeps_stock_and_judges_repeats_once(spark, tmp_path):
+    arts = frame(spark, "articles", ARTICLES)
+    out = str(tmp_path / "out")
+    first = [change(1, "insert", new=image(3, "A")), change(4, "insert", new=image(1, "A")), change(5, "insert", new=image(1, "Q"))]
+    second = [*first, change(3, "insert", new=image(1, "A")), change(6, "insert", new=image(7, "A")), change(7, "insert", new=image(6, "A"))]
+    for i, part in enumerate((first, second)):
+        frame(spark, "line_changes", part).coalesce(1).write.parquet(f"{tmp_path}/source/chunk-{i}")
+        stream = spark.readStream.schema(S.LINE_CHANGES).parquet(f"{tmp_path}/source/*")
+        SC.start_arrival_order_admission(stream, arts, out, str(tmp_path / "ckpt")).awaitTermination()
+    got = sorted((r.seq, r.error_code, r.stock_after) for r in spark.read.parquet(out).collect())
+    assert got == [(1, None, 7), (3, S.OUT_OF_ORDER_CODE, 6), (4, None, 6), (5, S.UNKNOWN_ARTICLE_CODE, None),
+                   (6, S.NO_STOCK_CODE, 6), (7, None, 0)]
+    stock = spark.read.parquet(f"{out}/batch=1/_stock/*.parquet").collect()
+    assert [(r.article_id, r.stock_now, r.last_seq) for r in stock] == [("A", 0, 7)]
+
+
+
+
 def test_invoice_stream_merge_equals_batch(spark, tmp_path):
     customers = frame(spark, "customers", [(1, "A", None, None, None)])
     invoices = frame(spark, "invoices", [(10, dt.date(1999, 1, 1), 1, 16, 0)])
