@@ -1,67 +1,61 @@
-"""A keyed table kept current by micro-batches: each batch rewrites only the ranges of ids that it touches.
+"""A keyed table kept current by micro-batches: each batch adds the rows that it changes, readers merge them.
 
-Every version has a small manifest with the folder that holds each range. Rows carry the ``seq`` of the change that set
-them, so a late change never overrides a newer one, and deleted keys stay as marked rows for the same reason.
+The table starts as one copy of the stored rows, which is never written again. Every version has a small manifest with
+the folders of the changes made since. They keep the ``seq`` of each key's last change, deletes included, so a late
+change never overrides a newer one. Now and then a batch writes the last changes of all keys, so that readers merge few
+folders.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.operators.changes import DELETE
+from ledgerline.operators.changes import replay_last_changes
 
-#: Invoice ids in one range. New changes mostly touch recent invoices, hence few ranges.
-IDS_IN_RANGE = 100_000
-_MANIFEST = "id_range long, folder string"
+#: Folders of changes that a version may have before they are written as one.
+FOLDERS_AT_MOST = 16
+_MANIFEST = "position int, folder string"
 
 
-def _stored_schema(schema: T.StructType) -> T.StructType:
+def _change_schema(schema: T.StructType) -> T.StructType:
     fields = [T.StructField(f.name, f.dataType) for f in schema.fields]
-    return T.StructType([*fields, T.StructField("applied_seq", T.LongType()), T.StructField("deleted", T.BooleanType())])
+    return T.StructType([T.StructField("seq", T.LongType()), T.StructField("op", T.StringType()), *fields])
 
 
-def _id_range() -> F.Column:
-    return F.coalesce(F.floor(F.col("invoice_id") / IDS_IN_RANGE), F.lit(-1)).cast("long").alias("id_range")
+def _folders(spark: SparkSession, table: str, version: str) -> list[str]:
+    """The folder of the stored rows, then those of changes."""
+    return [r.folder for r in sorted(spark.read.schema(_MANIFEST).parquet(f"{table}/{version}-manifest").collect())]
 
 
-def _write(rows: DataFrame, folder: str) -> None:
-    rows.withColumn("id_range", _id_range()).write.partitionBy("id_range").parquet(folder)
-
-
-def _ranges(rows: DataFrame) -> list[int]:
-    return [r[0] for r in rows.select(_id_range()).distinct().collect()]
+def _last_changes(changes: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in changes.columns if c not in keys]
+    return changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "seq").alias("last")).select(*keys, "last.*")
 
 
 def apply_to_current(base: DataFrame, changes: DataFrame, keys: list[str], table: str, previous: str | None, version: str) -> None:
-    """Write ``version`` of the table: ``previous`` (at first ``base``, exact repeats collapsed) with changes applied.
+    """Write ``version`` of the table: ``previous`` (at first ``base``) with changes applied.
 
-    ``changes`` has seq, op and the table's columns, one row for each key; it must be cheap to read twice.
+    ``changes`` has seq, op and the table's columns.
     """
-    spark, columns = base.sparkSession, base.columns
-    schema = _stored_schema(base.schema)
+    spark, schema = base.sparkSession, _change_schema(base.schema)
     if previous is None:
-        first = base.distinct().select("*", F.lit(None).cast("long").alias("applied_seq"), F.lit(False).alias("deleted"))
-        _write(first, f"{table}/{version}-base")
-        folders = {r: f"{table}/{version}-base/id_range={r}" for r in _ranges(base)}
+        base.write.parquet(f"{table}/{version}-base")
+        folders = [f"{table}/{version}-base"]
     else:
-        folders = dict(map(tuple, spark.read.schema(_MANIFEST).parquet(f"{table}/{previous}-manifest").collect()))
-    touched = _ranges(changes)
-    if touched:
-        held = [folders[r] for r in touched if r in folders]
-        stored = spark.read.schema(schema).parquet(*held) if held else spark.createDataFrame([], schema)
-        new = changes.select(*columns, F.col("seq").alias("applied_seq"), (F.col("op") == DELETE).alias("deleted"))
-        latest = F.rank().over(Window.partitionBy(*keys).orderBy(F.col("applied_seq").desc_nulls_last()))
-        merged = stored.unionByName(new).distinct().withColumn("latest", latest).filter("latest = 1").drop("latest")
-        _write(merged, f"{table}/{version}")
-        folders |= {r: f"{table}/{version}/id_range={r}" for r in touched}
-    spark.createDataFrame(sorted(folders.items()), _MANIFEST).coalesce(1).write.parquet(f"{table}/{version}-manifest")
-
-
-def read_current(spark: SparkSession, table: str, version: str, schema: T.StructType) -> DataFrame:
-    """The rows of one version."""
-    folders = [r["folder"] for r in spark.read.schema(_MANIFEST).parquet(f"{table}/{version}-manifest").collect()]
-    stored = _stored_schema(schema)
-    rows = spark.read.schema(stored).parquet(*folders) if folders else spark.createDataFrame([], stored)
-    return rows.filter(~F.col("deleted")).select(*schema.fieldNames())
+        folders = _folders(spark, table, previous)
+    if len(folders) > FOLDERS_AT_MOST:
+        changes = changes.select(*schema.fieldNames()).unionByName(spark.read.schema(schema).parquet(*folders[1:]))
+        folders = folders[:1]
+    _last_changes(changes.select(*schema.fieldNames()), keys).write.parquet(f"{table}/{version}")
+    manifest = list(enumerate([*folders, f"{table}/{version}"]))
+    spark.createDataFrame(manifest, _MANIFEST).coalesce(1).write.parquet(f"{table}/{version}-manifest")
+
+
+def read_current(spark: SparkSession, table: str, version: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The rows of one version, exact repeats of stored rows collapsed."""
+    stored, *changed = _folders(spark, table, version)
+    changes = spark.read.schema(_change_schema(schema)).parquet(*changed)
+    base = spark.read.schema(T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields])).parquet(stored)
+    return replay_last_changes(base, _last_changes(changes, keys), keys)

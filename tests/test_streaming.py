@@ -7,7 +7,7 @@ import pytest
 from helpers import BASE_TIME, brute_force_admission, change, frame, image
 from ledgerline import schema as S
 from ledgerline.operators import merge
-from ledgerline.streaming import batches, totals
+from ledgerline.streaming import batches, current, totals
 from ledgerline.streaming import changes as SC
 
 ARTICLES = [("A", "X", Decimal("1.0"), 10, 1), ("B", "Y", Decimal("1.0"), 4, 1), ("C", "Z", Decimal("1.0"), None, 1)]
@@ -103,6 +103,19 @@ def test_arrival_order_keeps_stock_and_judges_repeats_once(spark, tmp_path):
     assert [(r.article_id, r.stock_now, r.last_seq) for r in stock] == [("A", 0, 7)]
 
 
+def test_a_micro_batch_writes_only_the_rows_that_it_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(current, "FOLDERS_AT_MOST", 3)
+    lines = frame(spark, "invoice_lines", [(i, 1, 1, "A", Decimal("10.0"), None) for i in range(50)] * 2)
+    table, previous = str(tmp_path / "table"), None
+    # The change of seq 9 comes before those of seq 1 to 4, which must not override it.
+    for version, seq in enumerate((9, 1, 2, 3, 4)):
+        rows = [(seq, "delete" if seq == 9 else "insert", 7, 1, seq, "B", None, None), (seq, "insert", 100 + seq, 1, seq, "B", None, None)]
+        changes = spark.createDataFrame(rows, current._change_schema(S.INVOICE_LINES))
+        current.apply_to_current(lines, changes, ["invoice_id", "line_no"], table, previous, str(version))
+        previous = str(version)
+    assert [spark.read.parquet(f"{table}/{v}").count() for v in range(5)] == [2, 2, 2, 5, 2]
+    got = current.read_current(spark, table, previous, S.INVOICE_LINES, ["invoice_id", "line_no"]).collect()
+    assert sorted(r.invoice_id for r in got) == [i for i in range(50) if i != 7] + [101, 102, 103, 104, 109]
 
 
 def test_invoice_stream_merge_equals_batch(spark, tmp_path):
