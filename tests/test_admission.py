@@ -155,6 +155,28 @@ def test_transfer_of_a_chunk_equals_a_loop_from_every_stock(log):
         assert stock == (None if lost[piece] else opening + shifts[piece])
 
 
+@settings(max_examples=100, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(log=moves)
+def test_transfer_within_bounds_has_no_more_pieces_than_stocks(log):
+    starts, shifts, lost = folds.stock_transfer([t for t, _ in log], [d for _, d in log], -40, 79)
+    assert len(starts) <= 120
+    for opening in range(-40, 80):
+        stock = opening
+        for threshold, delta in log:
+            if stock is not None and (threshold is None or stock >= threshold):
+                stock = None if delta is None else stock + delta
+        piece = np.searchsorted(starts, opening, side="right") - 1
+        assert stock == (None if lost[piece] else opening + shifts[piece])
+
+
+def test_stock_is_followed_only_from_where_it_can_be(spark):
+    arts = frame(spark, "articles", [("A", "X", Decimal("1.0"), 20, 1), ("B", "Y", Decimal("1.0"), 20, 1)])
+    log = [change(i, "insert", new=image(9, "A")) for i in range(1, 9)] + [change(9, "delete", old=image(-4, "B")),
+                                                                            change(10, "insert", new=image(50, "B"))]
+    plan = admission._with_chunk_plan(arts, frame(spark, "line_changes", log), 128).collect()
+    assert {r.article_id: (r.lowest, r.highest) for r in plan} == {"A": (0, 20), "B": (-4, 20)}
+
+
 def test_an_article_short_of_stock_all_the_time_is_spread_over_tasks(spark):
     arts = [("A", "X", Decimal("1.0"), 20, 1)]
     log = [change(i, "delete", old=image(2, "A")) if i % 3 == 0 else change(i, "insert", new=image(1 + i * 7 % 11, "A"))
